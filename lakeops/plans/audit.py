@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakeops.operators.audit import checks as C
 from lakeops.operators.audit import report as R
 from lakeops.operators.audit import rules as RU
+from lakeops.operators.usage import noncompliant_cost
 from lakeops.session import fresh_dir
 from lakeops.sources import inventory as inv
 from lakeops.sources import tables
@@ -167,3 +168,7 @@ def cluster_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idle_cluster_risk(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     return RU.idle_clusters(inv.clusters(_docs(spark, data_dir)), limit)
+
+
+def noncompliant_cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return noncompliant_cost(tables.billing_usage(spark, data_dir), cluster_rule_violations(spark, data_dir))
