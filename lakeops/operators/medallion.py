@@ -24,7 +24,8 @@ GOLD_COLUMNS = ["event_date", "event_type", "event_count", "total_amount", "uniq
 # smallest amount, NULLs last. Every tie-break is explicit so reruns agree.
 def version_order() -> list[Column]:
     return [F.col("received_at").desc_nulls_last(), F.col("ts").asc_nulls_last(),
-            F.col("amount").asc_nulls_last()]
+            F.col("amount").asc_nulls_last(), F.col("user_id").asc_nulls_last(),
+            F.col("event_type").asc_nulls_last()]
 
 
 def stamp_lineage(df: DataFrame, run_id: str, now: Column | None = None) -> DataFrame:
