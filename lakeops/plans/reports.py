@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeops.operators import events as E
 from lakeops.operators import jobs as J
+from lakeops.operators.models import failure_model, usage_segments
 from lakeops.operators import usage as U
 from lakeops.operators.medallion import silver_from_bronze
 from lakeops.operators.quality import column_profile
@@ -211,3 +212,18 @@ def job_cost_reliability(spark, data_dir):
 
 def run_duration_outliers(spark, data_dir):
     return J.duration_outliers(_runs(spark, data_dir))
+
+
+# ---- models ---------------------------------------------------------------------------------
+
+def job_failure_model(spark, data_dir, split=None, holdout_days: int = 15):
+    """Failure risk of each finished run in the last ``holdout_days`` days, learned from the runs before."""
+    runs = _runs(spark, data_dir)
+    split = split or runs_end_instant(runs) - dt.timedelta(days=holdout_days)
+    clusters = inv.clusters(inv.documents(tables.inventory_exports(spark, data_dir)))
+    return failure_model(runs, clusters, split)
+
+
+def cluster_usage_segments(spark, data_dir, k: int = 4):
+    clusters = inv.clusters(inv.documents(tables.inventory_exports(spark, data_dir)))
+    return usage_segments(_usage(spark, data_dir), clusters, k)
