@@ -222,3 +222,58 @@ HEAVY_HITTER_USERS_SQL = """
 SELECT user_id, count(*) AS est_events FROM raw_events GROUP BY user_id
 HAVING count(*) > 0.01 * (SELECT count(*) FROM raw_events)
 """
+
+_SILVER = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, ts ASC NULLS LAST, amount ASC NULLS LAST,
+                                user_id ASC NULLS LAST, event_type ASC NULLS LAST) AS rn
+  FROM raw_events
+), kept AS (
+  SELECT *, CASE WHEN regexp_full_match(ts, '{iso}') THEN try_cast(
+              CASE WHEN regexp_matches(ts, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN ts ELSE ts || 'Z' END AS TIMESTAMPTZ) END AS et
+  FROM ranked WHERE rn = 1 AND amount IS NOT NULL
+)
+SELECT id, user_id, event_type, amount, ts, CASE WHEN et IS NOT NULL THEN try_cast(substr(ts, 1, 10) AS DATE) END AS event_date
+FROM kept
+""".format(iso=_ISO)
+
+DAILY_REVENUE_ROLLUP_SQL = f"""
+WITH silver AS ({_SILVER})
+SELECT CASE grouping(event_date, event_type) WHEN 0 THEN 'date_type' WHEN 1 THEN 'date' WHEN 2 THEN 'type'
+            ELSE 'all' END AS level,
+       event_date, event_type, count(*) AS events, CAST(sum(CAST(amount AS DECIMAL(18,6))) AS DOUBLE) AS amount,
+       count(DISTINCT user_id) AS users
+FROM silver GROUP BY GROUPING SETS ((event_date, event_type), (event_date), (event_type), ())
+"""
+
+ROLLING_REVENUE_7D_SQL = f"""
+WITH silver AS ({_SILVER}), dates AS (SELECT DISTINCT event_date FROM silver WHERE event_date IS NOT NULL),
+p AS (SELECT user_id, event_date, amount FROM silver WHERE event_type = 'purchase' AND event_date IS NOT NULL)
+SELECT d.event_date,
+       coalesce(CAST(sum(CAST(p.amount AS DECIMAL(18,6))) AS DOUBLE), 0.0) AS revenue_7d,
+       count(DISTINCT p.user_id) AS buyers_7d
+FROM dates d LEFT JOIN p ON p.event_date BETWEEN d.event_date - INTERVAL 6 DAY AND d.event_date
+GROUP BY d.event_date
+"""
+
+USER_SPEND_SUMMARY_SQL = f"""
+WITH silver AS ({_SILVER})
+SELECT user_id, count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(18,6))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE) AS purchase_amount,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(18,6))) FILTER (WHERE event_type = 'refund'), 0) AS DOUBLE) AS refund_amount,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(18,6))) FILTER (WHERE event_type = 'purchase'), 0)
+            + coalesce(sum(CAST(amount AS DECIMAL(18,6))) FILTER (WHERE event_type = 'refund'), 0) AS DOUBLE) AS net_amount,
+       min(event_date) AS first_date, max(event_date) AS last_date
+FROM silver GROUP BY user_id
+"""
+
+WEEKLY_COHORT_RETENTION_SQL = f"""
+WITH silver AS ({_SILVER}), w AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week
+  FROM silver WHERE event_type = 'purchase' AND event_date IS NOT NULL
+), c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY ALL),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY ALL)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS active_users,
+       s.cohort_size
+FROM w JOIN c USING (user_id) JOIN s USING (cohort_week) GROUP BY ALL
+"""
