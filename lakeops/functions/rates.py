@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
 from pyspark.sql import Column
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's vectorised helpers by value, so executors need not have lakeops installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Money and DBU quantities carry at most six decimals; summing them as
 # decimals keeps totals exact and independent of partitioning and order.
 EXACT = "decimal(18,6)"

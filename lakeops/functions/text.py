@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's vectorised helpers by value, so executors need not have lakeops installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Zero-width characters dropped before comparing spellings:
 # zero-width space, non-joiner, joiner, word joiner and byte-order mark.
-ZERO_WIDTH = "​‌‍⁠﻿"
+ZERO_WIDTH = "\u200b\u200c\u200d\u2060\ufeff"
 
 
 def _canonical(value: str | None) -> str | None:
