@@ -2,16 +2,8 @@
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
 from pyspark.sql import Column
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Ship this module's vectorised helpers by value, so executors need not have lakeops installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Money and DBU quantities carry at most six decimals; summing them as
 # decimals keeps totals exact and independent of partitioning and order.
@@ -32,28 +24,3 @@ def exact_sum_decimal(c) -> Column:
 def money_round(decimal_col: Column, places: int = 2) -> Column:
     """Round half away from zero in decimal arithmetic, returned as a double."""
     return F.round(decimal_col, places).cast("double")
-
-
-@F.pandas_udf(T.DoubleType())
-def _fixed4(q: pd.Series) -> pd.Series:
-    # printf-style rounding of the binary double, as '%.4f' formats it.
-    return q.map(lambda v: None if pd.isna(v) else float("%.4f" % v))
-
-
-def safe_rate(numerator, denominator) -> Column:
-    """numerator / denominator rounded to 4 decimals as printf '%.4f' does; 0.0 when the denominator is not positive.
-
-    Only aggregated counts reach this expression, so the vectorised helper
-    runs over a handful of rows.
-    """
-    num = F.col(numerator) if isinstance(numerator, str) else numerator
-    den = F.col(denominator) if isinstance(denominator, str) else denominator
-    return F.when(den > 0, _fixed4(F.try_divide(num.cast("double"), den.cast("double")))).otherwise(F.lit(0.0))
-
-
-def decimal_text(c) -> Column:
-    """Shortest decimal text of a rate rounded to 4 places: 0.0, 0.5, 0.0312."""
-    col = F.col(c) if isinstance(c, str) else c
-    fixed = col.cast("decimal(20,4)").cast("string")
-    trimmed = F.regexp_replace(fixed, r"0+$", "")
-    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)

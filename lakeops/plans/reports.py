@@ -18,6 +18,7 @@ from lakeops.operators.models import failure_model, usage_segments
 from lakeops.operators import usage as U
 from lakeops.operators.medallion import silver_from_bronze
 from lakeops.operators.quality import column_profile
+from lakeops.session import fresh_dir
 from lakeops.sources import inventory as inv
 from lakeops.sources import tables
 
@@ -50,8 +51,12 @@ def event_quality_profile(spark, data_dir):
     return column_profile(tables.raw_events(spark, data_dir), RAW_PROFILE_COLUMNS)
 
 
-def event_source_validation(spark, data_dir):
-    return E.validate_events(tables.raw_events(spark, data_dir))
+def event_source_validation(spark, data_dir, quarantine_path: str | None = None):
+    """Validate the raw feed, store the failing rows with their reason, and return every row."""
+    validated = E.validate_events(tables.raw_events(spark, data_dir))
+    path = quarantine_path or f"{fresh_dir(spark, 'quarantine')}/quarantine"
+    validated.filter(~F.col("valid")).write.mode("overwrite").parquet(path)
+    return validated
 
 
 def duplicate_id_conflicts(spark, data_dir):
