@@ -47,6 +47,14 @@ def latest_version(df: DataFrame, key: str = "id", order: list[Column] | None =
     return df.withColumn("_version", F.row_number().over(w)).filter("_version = 1").drop("_version")
 
 
+def drop_nulls(df: DataFrame, cols: list[str] | tuple[str, ...] = ("amount",)) -> DataFrame:
+    """Drop rows with a NULL in ``cols``; zero, negative and NaN values stay."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
+
+
 def derive_event_time(df: DataFrame, ts: str = "ts") -> DataFrame:
     """Add ``event_ts`` (the instant in ``ts``) and ``event_date`` (the date written in it)."""
     return df.withColumn("event_ts", iso_instant(ts)).withColumn(
@@ -60,7 +68,7 @@ def silver_from_bronze(bronze: DataFrame) -> DataFrame:
     rather than falling back to an older version.
     """
     deduped = latest_version(bronze)
-    return derive_event_time(deduped.filter(F.col("amount").isNotNull()))
+    return derive_event_time(drop_nulls(deduped))
 
 
 def gold_from_silver(silver: DataFrame, run_id: str) -> DataFrame:

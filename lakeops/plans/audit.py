@@ -7,6 +7,7 @@ code for schedulers. The other functions return one view of the same audit.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +35,20 @@ class Audit:
 
 
 def audit(workspaces: DataFrame, exports: DataFrame, settings: C.AuditSettings = C.AuditSettings(),
-          which: str = "latest") -> Audit:
+          which: str = "latest", extra_checks: Sequence[Callable[[DataFrame], DataFrame]] = ()) -> Audit:
+    """Audit one inventory snapshot.
+
+    ``extra_checks`` are further checks: functions from the per-workspace
+    state (one row per workspace, see ``checks.workspace_state``) to finding
+    rows with the columns of ``checks.findings``; their rows join the others.
+    """
     docs = inv.documents(exports, which)
     state = C.workspace_state(workspaces, docs, settings)
     results = C.check_results(state, settings)
-    return Audit(workspaces, docs, state, results, C.findings(results, settings))
+    found = C.findings(results, settings)
+    for check in extra_checks:
+        found = found.unionByName(check(state))
+    return Audit(workspaces, docs, state, results, found)
 
 
 def _audit(spark: SparkSession, data_dir: str, which: str = "latest",

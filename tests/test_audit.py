@@ -227,3 +227,14 @@ def test_fleet_counts_over_the_tables(spark, sf_small):
     assert len(docs) == len(summary)
     parsed = json.loads(docs[0]["document"])
     assert set(parsed) == {"timestamp", "environment", "dry_run", "findings", "summary"}
+
+
+def test_extra_check_joins_the_findings(spark):
+    def region_check(state):
+        return state.select("workspace_id", F.lit("region_pinned").alias("check_name"), F.lit("OK").alias("severity"),
+                            F.lit(6).alias("check_order"), F.lit(1).alias("emit_order"),
+                            F.lit("made-up check").alias("message"), F.lit("{}").alias("details"))
+    ws = spark.createDataFrame([ws_row(1)], WORKSPACES_SCHEMA)
+    ex = spark.createDataFrame(workspace_docs(1), INVENTORY_EXPORTS_SCHEMA)
+    a = A.audit(ws, ex, extra_checks=[region_check])
+    assert findings_of(a, 1)["region_pinned"] == "OK" and len(findings_of(a, 1)) == 8

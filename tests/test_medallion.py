@@ -127,3 +127,11 @@ def test_restart_after_bronze(spark, sf_tiny):
 
 def test_cli_exit_status(spark):
     assert P.main(["--source", "/nonexistent/feed", "--base", "/nonexistent/base"]) == 1
+
+
+def test_strict_source_rejects_missing_required_field(spark):
+    rows = [(None, "u1", "purchase", 1.0, "2024-10-01T00:00:00Z", T0)]
+    src = spark.createDataFrame(rows, SCHEMA)
+    assert P.event_source(spark, src).count() == 1
+    with pytest.raises(Exception):
+        P.event_source(spark, src, strict=True).collect()
