@@ -99,17 +99,33 @@ def finished(runs: DataFrame) -> DataFrame:
     return runs.filter(F.col("result_state").isNotNull())
 
 
+def nearest_rank(df: DataFrame, key: str, value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Exact nearest-rank percentiles of ``value`` per ``key``: the value at rank ceil(q x n).
+
+    A rank window sorts each key's values and can spill to disk, so a key
+    holding a large share of rows costs time, not memory; NULL values are
+    left out of both rank and count.
+    """
+    present = df.filter(F.col(value).isNotNull()).select(key, value)
+    w = Window.partitionBy(key).orderBy(value)
+    ranked = present.withColumns({"_rank": F.row_number().over(w),
+                                  "_n": F.count(F.lit(1)).over(Window.partitionBy(key))})
+    picks = [F.max(F.when(F.col("_rank") == F.greatest(F.lit(1), F.ceil(F.lit(q) * F.col("_n"))), F.col(value)))
+             .alias(name) for name, q in quantiles.items()]
+    return ranked.groupBy(key).agg(*picks)
+
+
 def reliability_scorecard(runs: DataFrame) -> DataFrame:
     """Per job: finished runs, successes, success rate and exact nearest-rank p50/p95 minutes."""
     done = finished(current_runs(runs)).withColumn(
         "_minutes", F.when(F.col("end_time").isNotNull(), duration_minutes("start_time", "end_time")))
-    return done.groupBy("job_id").agg(
+    counts = done.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("runs"),
-        F.count_if(F.col("result_state") == "SUCCESS").alias("successes"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _minutes)").alias("p50_minutes"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY _minutes)").alias("p95_minutes"),
-    ).select("job_id", "runs", "successes", (F.col("successes") / F.col("runs")).alias("success_rate"),
-             "p50_minutes", "p95_minutes")
+        F.count_if(F.col("result_state") == "SUCCESS").alias("successes"))
+    pct = nearest_rank(done, "job_id", "_minutes", {"p50_minutes": 0.5, "p95_minutes": 0.95})
+    return (counts.join(pct, "job_id", "left")
+            .select("job_id", "runs", "successes", (F.col("successes") / F.col("runs")).alias("success_rate"),
+                    "p50_minutes", "p95_minutes"))
 
 
 def approx_duration_percentiles(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -207,13 +223,11 @@ def duration_outliers(runs: DataFrame, factor: float = 5.0, min_runs: int = 10)
     done = (finished(current_runs(runs))
             .filter(F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time")))
             .select("run_id", "job_id", duration_minutes("start_time", "end_time").alias("duration_minutes")))
-    med = done.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_minutes)").alias("median_minutes"))
-    dev = done.join(med.filter(F.col("_n") >= min_runs), "job_id")
-    mad = dev.groupBy("job_id").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY abs(duration_minutes - median_minutes))")
-        .alias("mad_minutes"))
+    sizes = done.groupBy("job_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_runs)
+    kept = done.join(sizes, "job_id", "left_semi")
+    med = nearest_rank(kept, "job_id", "duration_minutes", {"median_minutes": 0.5})
+    dev = kept.join(med, "job_id").withColumn("_dev", F.abs(F.col("duration_minutes") - F.col("median_minutes")))
+    mad = nearest_rank(dev, "job_id", "_dev", {"mad_minutes": 0.5})
     return (dev.join(mad, "job_id")
             .filter((F.col("mad_minutes") > 0)
                     & (F.col("duration_minutes") > F.col("median_minutes") + factor * F.col("mad_minutes")))

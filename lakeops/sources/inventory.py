@@ -15,7 +15,7 @@ discarding its neighbours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,18 +63,24 @@ def snapshot(exports: DataFrame, which: str = "latest") -> DataFrame:
 
     ``which='previous'`` takes the latest export strictly older than the
     latest, keeping the latest where there is none. Exact repeated export
-    rows count once.
+    rows count once. The latest document is a ``max_by`` aggregation, so each
+    task forwards at most one body per key to the shuffle.
     """
-    distinct = exports.dropDuplicates(["workspace_id", "kind", "exported_at"])
-    w = Window.partitionBy("workspace_id", "kind").orderBy(F.col("exported_at").desc())
-    ranked = distinct.withColumn("_rank", F.row_number().over(w))
+    keys = ["workspace_id", "kind"]
     if which == "latest":
-        return ranked.filter("_rank = 1").drop("_rank")
+        return (exports.groupBy(*keys)
+                .agg(F.max_by(F.struct("exported_at", "body"), "exported_at").alias("_doc"))
+                .select(*keys, "_doc.exported_at", "_doc.body"))
     if which != "previous":
         raise ValueError(f"unknown snapshot {which!r}")
-    kept = ranked.filter("_rank <= 2")
-    pick = Window.partitionBy("workspace_id", "kind").orderBy(F.col("_rank").desc())
-    return kept.withColumn("_pick", F.row_number().over(pick)).filter("_pick = 1").drop("_rank", "_pick")
+    times = exports.select(*keys, "exported_at")
+    latest = times.groupBy(*keys).agg(F.max("exported_at").alias("_latest"))
+    before = (times.join(latest, keys).filter(F.col("exported_at") < F.col("_latest"))
+              .groupBy(*keys).agg(F.max("exported_at").alias("_before")))
+    chosen = (latest.join(before, keys, "left")
+              .select(*keys, F.coalesce("_before", "_latest").alias("exported_at")))
+    return (exports.join(chosen, keys + ["exported_at"], "left_semi")
+            .groupBy(*keys, "exported_at").agg(F.first("body").alias("body")))
 
 
 def documents(exports: DataFrame, which: str = "latest") -> DataFrame:
