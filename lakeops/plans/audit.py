@@ -182,3 +182,8 @@ def idle_cluster_risk(spark: SparkSession, data_dir: str, limit: int = 15) -> Da
 
 def noncompliant_cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return noncompliant_cost(tables.billing_usage(spark, data_dir), cluster_rule_violations(spark, data_dir))
+
+
+def inventory_freshness(spark: SparkSession, data_dir: str, max_lag_hours: float = 24.0) -> DataFrame:
+    return inv.freshness(tables.workspaces(spark, data_dir), tables.inventory_exports(spark, data_dir),
+                         max_lag_hours)

@@ -155,6 +155,10 @@ def usage_forecast(spark, data_dir, start=None, horizon: int = 7):
     return U.usage_forecast(usage, start or first, last, horizon)
 
 
+def sku_cost_mix(spark, data_dir):
+    return U.sku_cost_mix(_usage(spark, data_dir))
+
+
 def usage_tag_backfill(spark, data_dir):
     clusters = inv.clusters(inv.documents(tables.inventory_exports(spark, data_dir)))
     return U.tag_backfill(_usage(spark, data_dir), clusters)

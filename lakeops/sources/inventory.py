@@ -139,3 +139,29 @@ def document_status(docs: DataFrame) -> DataFrame:
             .pivot("kind", list(KINDS))
             .agg(F.first(status))
             .withColumnsRenamed({k: f"{k}_doc" for k in KINDS}))
+
+
+def freshness(workspaces: DataFrame, exports: DataFrame, max_lag_hours: float = 24.0) -> DataFrame:
+    """Per workspace and kind: the latest export, how far it trails the fleet's newest export of that kind,
+    and whether it is 'fresh', 'stale' (more than ``max_lag_hours`` behind) or 'missing'."""
+    latest = exports.groupBy("workspace_id", "kind").agg(F.max("exported_at").alias("exported_at"))
+    newest = latest.groupBy("kind").agg(F.max("exported_at").alias("_newest"))
+    grid = workspaces.select("workspace_id", F.explode(F.array(*[F.lit(k) for k in KINDS])).alias("kind"))
+    lag = (F.unix_micros("_newest") - F.unix_micros("exported_at")) / F.lit(3_600_000_000.0)
+    return (grid.join(latest, ["workspace_id", "kind"], "left").join(newest, "kind", "left")
+            .select("workspace_id", "kind", "exported_at", lag.alias("lag_hours"),
+                    F.when(F.col("exported_at").isNull(), "missing")
+                    .when(lag > max_lag_hours, "stale").otherwise("fresh").alias("status")))
+
+
+# Inventory freshness per workspace and kind (24 hours allowed).
+INVENTORY_FRESHNESS_SQL = """
+WITH latest AS (SELECT workspace_id, kind, max(exported_at) AS exported_at FROM inventory_exports GROUP BY ALL),
+newest AS (SELECT kind, max(exported_at) AS n FROM latest GROUP BY ALL),
+grid AS (SELECT w.workspace_id, k.kind FROM workspaces w,
+         (VALUES ('policies'), ('clusters'), ('secret_scopes'), ('workspace_conf')) k(kind))
+SELECT g.workspace_id, g.kind, l.exported_at, (epoch_us(n.n) - epoch_us(l.exported_at)) / 3600000000.0 AS lag_hours,
+       CASE WHEN l.exported_at IS NULL THEN 'missing'
+            WHEN (epoch_us(n.n) - epoch_us(l.exported_at)) / 3600000000.0 > 24 THEN 'stale' ELSE 'fresh' END AS status
+FROM grid g LEFT JOIN latest l USING (workspace_id, kind) LEFT JOIN newest n USING (kind)
+"""

@@ -11,7 +11,9 @@ from lakeops.operators import jobs as J
 from lakeops.operators import medallion as M
 from lakeops.operators import quality as Q
 from lakeops.operators import usage as U
+from lakeops.plans import audit as A
 from lakeops.plans import reports as R
+from lakeops.sources import inventory as I
 from tests.conftest import assert_same_rows, duck_over
 
 AS_OF_DAY = dt.date(2024, 11, 1)
@@ -40,6 +42,8 @@ CASES = {
     "failure_streaks": (R.failure_streaks, J.FAILURE_STREAKS_SQL, False),
     "job_cost_reliability": (R.job_cost_reliability, J.JOB_COST_RELIABILITY_SQL, False),
     "run_duration_outliers": (R.run_duration_outliers, J.RUN_DURATION_OUTLIERS_SQL, False),
+    "sku_cost_mix": (R.sku_cost_mix, U.SKU_COST_MIX_SQL, False),
+    "inventory_freshness": (A.inventory_freshness, I.INVENTORY_FRESHNESS_SQL, False),
 }
 
 
