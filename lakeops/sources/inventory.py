@@ -165,3 +165,54 @@ SELECT g.workspace_id, g.kind, l.exported_at, (epoch_us(n.n) - epoch_us(l.export
             WHEN (epoch_us(n.n) - epoch_us(l.exported_at)) / 3600000000.0 > 24 THEN 'stale' ELSE 'fresh' END AS status
 FROM grid g LEFT JOIN latest l USING (workspace_id, kind) LEFT JOIN newest n USING (kind)
 """
+
+# DuckDB statements of the inventory tables: latest document per workspace and kind, usable when a JSON object.
+_LATEST_DOCUMENTS_SQL = """
+WITH docs AS (
+  SELECT workspace_id, kind, max(exported_at) AS exported_at, arg_max(body, exported_at) AS body
+  FROM inventory_exports GROUP BY ALL
+), usable AS (
+  SELECT * FROM docs WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false)
+)
+"""
+
+INVENTORY_LOAD_ERRORS_SQL = _LATEST_DOCUMENTS_SQL + """
+SELECT workspace_id, kind, exported_at FROM docs
+WHERE NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false)
+"""
+
+INVENTORY_CLUSTERS_SQL = _LATEST_DOCUMENTS_SQL + """
+, lists AS (
+  SELECT workspace_id, from_json(json_extract(body, '$.clusters'),
+    '[{"cluster_id":"VARCHAR","cluster_name":"VARCHAR","state":"VARCHAR","cluster_source":"VARCHAR",
+       "spark_version":"VARCHAR","node_type_id":"VARCHAR","driver_node_type_id":"VARCHAR","num_workers":"INTEGER",
+       "autoscale":{"min_workers":"INTEGER","max_workers":"INTEGER"},"autotermination_minutes":"INTEGER",
+       "custom_tags":"MAP(VARCHAR, VARCHAR)"}]') AS arr
+  FROM usable WHERE kind = 'clusters'
+), e AS (SELECT workspace_id, generate_subscripts(arr, 1) - 1 AS position, unnest(arr) AS c FROM lists)
+SELECT workspace_id, CAST(position AS INTEGER) AS position, c.cluster_id, c.cluster_name, c.state, c.cluster_source,
+       c.spark_version, c.node_type_id, c.driver_node_type_id, c.num_workers, c.autoscale.min_workers AS autoscale_min,
+       c.autoscale.max_workers AS autoscale_max, c.autotermination_minutes, c.custom_tags
+FROM e
+"""
+
+INVENTORY_POLICIES_SQL = _LATEST_DOCUMENTS_SQL + """
+, lists AS (
+  SELECT workspace_id, from_json(json_extract(body, '$.policies'),
+    '[{"policy_id":"VARCHAR","name":"VARCHAR","definition":"VARCHAR","description":"VARCHAR",
+       "created_at_timestamp":"BIGINT"}]') AS arr
+  FROM usable WHERE kind = 'policies'
+), e AS (SELECT workspace_id, generate_subscripts(arr, 1) - 1 AS position, unnest(arr) AS p FROM lists)
+SELECT workspace_id, CAST(position AS INTEGER) AS position, p.policy_id, p.name, p.definition, p.description,
+       p.created_at_timestamp
+FROM e
+"""
+
+IDLE_CLUSTER_RISK_SQL = f"""
+WITH clusters AS ({INVENTORY_CLUSTERS_SQL})
+SELECT workspace_id, position, cluster_id, autotermination_minutes,
+       coalesce(autotermination_minutes, 0) = 0 AS never_terminates
+FROM clusters
+WHERE state = 'RUNNING' AND (autotermination_minutes IS NULL OR autotermination_minutes = 0
+                             OR autotermination_minutes > 15)
+"""

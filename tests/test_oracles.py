@@ -44,6 +44,10 @@ CASES = {
     "run_duration_outliers": (R.run_duration_outliers, J.RUN_DURATION_OUTLIERS_SQL, False),
     "sku_cost_mix": (R.sku_cost_mix, U.SKU_COST_MIX_SQL, False),
     "inventory_freshness": (A.inventory_freshness, I.INVENTORY_FRESHNESS_SQL, False),
+    "inventory_clusters": (A.inventory_clusters, I.INVENTORY_CLUSTERS_SQL, False),
+    "inventory_policies": (A.inventory_policies, I.INVENTORY_POLICIES_SQL, False),
+    "inventory_load_errors": (A.inventory_load_errors, I.INVENTORY_LOAD_ERRORS_SQL, False),
+    "idle_cluster_risk": (A.idle_cluster_risk, I.IDLE_CLUSTER_RISK_SQL, False),
 }
 
 
