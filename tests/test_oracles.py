@@ -11,6 +11,7 @@ from lakeops.operators import jobs as J
 from lakeops.operators import medallion as M
 from lakeops.operators import quality as Q
 from lakeops.operators import usage as U
+from lakeops.operators.audit import statements as AS
 from lakeops.plans import audit as A
 from lakeops.plans import reports as R
 from lakeops.sources import inventory as I
@@ -78,3 +79,26 @@ def test_rollup_levels(spark, sf_small):
     assert sum(r["events"] for r in by_level["type"]) == total["events"]
     gold = duck_over(sf_small).sql(M.GOLD_SQL).fetchall()
     assert len(by_level["date_type"]) == len(gold)
+
+
+AUDIT_CASES = {
+    "audit_policy_exists": (A.audit_policy_exists, AS.AUDIT_POLICY_EXISTS_SQL),
+    "audit_policy_definition": (A.audit_policy_definition, AS.AUDIT_POLICY_DEFINITION_SQL),
+    "audit_auto_termination": (A.audit_auto_termination, AS.AUDIT_AUTO_TERMINATION_SQL),
+    "audit_max_workers": (A.audit_max_workers, AS.AUDIT_MAX_WORKERS_SQL),
+    "audit_required_tags": (A.audit_required_tags, AS.AUDIT_REQUIRED_TAGS_SQL),
+    "audit_all_purpose_clusters": (A.audit_all_purpose_clusters, AS.AUDIT_ALL_PURPOSE_CLUSTERS_SQL),
+    "audit_secret_scope": (A.audit_secret_scope, AS.AUDIT_SECRET_SCOPE_SQL),
+    "audit_workspace_conf": (A.audit_workspace_conf, AS.AUDIT_WORKSPACE_CONF_SQL),
+    "audit_errors": (A.audit_errors, AS.AUDIT_ERRORS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(AUDIT_CASES))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_audit_matches_duckdb(spark, name, scale):
+    from tests.conftest import data_root
+    import os
+    folder = os.path.join(data_root(), scale)
+    job, sql = AUDIT_CASES[name]
+    assert_same_rows(job(spark, folder), duck_over(folder).sql(sql))
