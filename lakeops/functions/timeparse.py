@@ -59,3 +59,20 @@ def minutes_between(start, end) -> Column:
 def duration_minutes(start, end) -> Column:
     """Exact duration in minutes as a double."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(60_000_000.0)
+
+
+def utc_hour(ts) -> Column:
+    """Hour of day (0-23) of a timestamp in UTC, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+
+
+def utc_text(ts) -> Column:
+    """ISO-8601 text of an instant in UTC with microseconds and a 'Z' suffix."""
+    micros = F.unix_micros(_col(ts))
+    day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+    in_day = F.pmod(micros, F.lit(86_400_000_000))
+    return F.format_string("%sT%02d:%02d:%02d.%06dZ", day.cast("string"),
+                           (in_day / F.lit(3_600_000_000)).cast("int"),
+                           (F.pmod(in_day, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
+                           (F.pmod(in_day, F.lit(60_000_000)) / F.lit(1_000_000)).cast("int"),
+                           F.pmod(in_day, F.lit(1_000_000)).cast("int"))

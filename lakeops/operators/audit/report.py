@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeops.functions.timeparse import utc_text
+
 SEVERITY_RANK = {"FAIL": 0, "WARN": 1, "OK": 2}
 
 
@@ -68,11 +70,12 @@ def drift(previous: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def report_documents(findings: DataFrame, summary_df: DataFrame, now=None) -> DataFrame:
-    """One JSON report per workspace: timestamp, environment, dry_run, findings, summary."""
-    stamp = F.date_format(now if now is not None else F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    """One JSON report per workspace: workspace_id, timestamp, environment, dry_run, findings, summary."""
+    stamp = utc_text(now if now is not None else F.current_timestamp())
     items = findings.groupBy("workspace_id").agg(F.sort_array(F.collect_list(F.struct(
         "check_order", "emit_order", "check_name", "severity", "message", "details"))).alias("_items"))
     body = F.struct(
+        F.col("workspace_id"),
         stamp.alias("timestamp"),
         F.col("environment"),
         (F.col("environment") == "DRY-RUN").alias("dry_run"),

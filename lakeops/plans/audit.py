@@ -74,9 +74,8 @@ def run_audit(spark: SparkSession, workspaces: DataFrame, exports: DataFrame, ou
     stored = spark.read.parquet(findings_path)
     R.summary(stored, workspaces).write.mode("overwrite").parquet(summary_path)
     summary_df = spark.read.parquet(summary_path)
-    docs = R.report_documents(stored, summary_df)
-    (docs.repartition("workspace_id").write.mode("overwrite")
-     .partitionBy("workspace_id").text(reports_path))
+    # One JSON line per workspace: file count follows the data volume, not the number of workspaces.
+    R.report_documents(stored, summary_df).select("document").write.mode("overwrite").text(reports_path)
     return int(R.gate(summary_df).first()["exit_code"])
 
 
@@ -160,7 +159,8 @@ def audit_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "audit")
     run_audit(spark, tables.workspaces(spark, data_dir), tables.inventory_exports(spark, data_dir), out)
     return (spark.read.text(f"{out}/reports")
-            .select(F.col("workspace_id").cast("long"), F.col("value").alias("document")))
+            .select(F.get_json_object("value", "$.workspace_id").cast("long").alias("workspace_id"),
+                    F.col("value").alias("document")))
 
 
 def fleet_compliance_overview(spark: SparkSession, data_dir: str) -> DataFrame:

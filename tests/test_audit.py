@@ -226,7 +226,8 @@ def test_fleet_counts_over_the_tables(spark, sf_small):
     docs = A.audit_report_documents(spark, sf_small).collect()
     assert len(docs) == len(summary)
     parsed = json.loads(docs[0]["document"])
-    assert set(parsed) == {"timestamp", "environment", "dry_run", "findings", "summary"}
+    assert set(parsed) == {"workspace_id", "timestamp", "environment", "dry_run", "findings", "summary"}
+    assert parsed["timestamp"].endswith("Z") and len(parsed["timestamp"]) == 27
 
 
 def test_extra_check_joins_the_findings(spark):
