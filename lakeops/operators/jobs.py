@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakeops.functions.rates import exact_sum_decimal
 from lakeops.functions.timeparse import duration_minutes, minutes_between, utc_date
 from lakeops.operators.medallion import latest_version
+from lakeops.sources.inventory import INVENTORY_CLUSTERS_SQL
 
 UNSUCCESSFUL = ("FAILED", "TIMEDOUT", "CANCELED")
 RUN_COLUMNS = ["workspace_id", "job_id", "job_name", "run_id", "run_state", "result_state", "start_time",
@@ -326,3 +327,23 @@ SELECT run_id, job_id, duration_minutes, median_minutes, mad_minutes
 FROM d JOIN m USING (job_id) JOIN a USING (job_id)
 WHERE mad_minutes > 0 AND duration_minutes > median_minutes + 5 * mad_minutes
 """
+
+
+WASTED_COMPUTE_SQL = f"""
+WITH clusters AS ({INVENTORY_CLUSTERS_SQL}),
+sizes AS (
+  SELECT workspace_id, cluster_id, arg_min(coalesce(num_workers, autoscale_max), position) AS size
+  FROM clusters GROUP BY ALL
+), f AS (
+  SELECT job_id, workspace_id, cluster_id,
+         CAST(trunc((epoch_us(end_time) - epoch_us(start_time)) / 60000000.0) AS BIGINT) AS d
+  FROM job_runs
+  WHERE start_time >= TIMESTAMPTZ '2024-11-01 00:00:00+00' - INTERVAL 7 DAY
+    AND result_state IN ('FAILED', 'TIMEDOUT', 'CANCELED')
+)
+SELECT f.job_id, count(*) AS failed_runs,
+       CAST(coalesce(sum(CASE WHEN s.size IS NOT NULL AND f.d >= 0 THEN f.d * s.size END), 0) AS BIGINT) AS worker_minutes,
+       count(*) FILTER (WHERE s.size IS NULL OR f.d IS NULL OR f.d < 0) AS unknown_runs
+FROM f LEFT JOIN sizes s ON s.workspace_id = f.workspace_id AND s.cluster_id = f.cluster_id
+GROUP BY f.job_id
+"""

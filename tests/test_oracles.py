@@ -44,6 +44,9 @@ CASES = {
     "job_cost_reliability": (R.job_cost_reliability, J.JOB_COST_RELIABILITY_SQL, False),
     "run_duration_outliers": (R.run_duration_outliers, J.RUN_DURATION_OUTLIERS_SQL, False),
     "sku_cost_mix": (R.sku_cost_mix, U.SKU_COST_MIX_SQL, False),
+    "usage_tag_backfill": (R.usage_tag_backfill, U.USAGE_TAG_BACKFILL_SQL, False),
+    "all_purpose_cluster_cost": (R.all_purpose_cluster_cost, U.ALL_PURPOSE_CLUSTER_COST_SQL, False),
+    "wasted_compute": (lambda s, d: R.wasted_compute(s, d, AS_OF), J.WASTED_COMPUTE_SQL, False),
     "inventory_freshness": (A.inventory_freshness, I.INVENTORY_FRESHNESS_SQL, False),
     "inventory_clusters": (A.inventory_clusters, I.INVENTORY_CLUSTERS_SQL, False),
     "inventory_policies": (A.inventory_policies, I.INVENTORY_POLICIES_SQL, False),
