@@ -74,25 +74,28 @@ def revenue_rollup(silver: DataFrame) -> DataFrame:
 def rolling_revenue_7d(silver: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-day purchase revenue and distinct buyers for every event date in silver.
 
-    Buyers are distinct over a sliding range, which a window cannot count;
-    each distinct (buyer, day) pair is projected onto the ``days`` dates
-    whose window contains it, so the work is bounded by 7 x distinct pairs.
+    Silver is reduced once to one row per (date, user) with the user's
+    purchase total. Distinct buyers over a sliding range cannot be counted by
+    a window, so each (date, user) row is projected onto the ``days`` dates
+    whose window contains it and one aggregation per target date sums
+    revenue, counts distinct buyers and keeps only dates that occur in
+    silver: work bounded by ``days`` x distinct (date, user) pairs, in a
+    single branch so silver is computed once.
     """
-    dates = silver.filter(F.col("event_date").isNotNull()).select("event_date").distinct()
-    purchases = silver.filter((F.col("event_type") == "purchase") & F.col("event_date").isNotNull())
-    daily = purchases.groupBy("event_date").agg(exact_sum_decimal("amount").alias("_rev"))
-    pairs = purchases.select("user_id", "event_date").distinct()
-    spread = pairs.select("user_id", F.explode(F.sequence(F.col("event_date"),
-                                                         F.date_add("event_date", days - 1))).alias("event_date"))
-    buyers = spread.groupBy("event_date").agg(F.countDistinct("user_id").alias("_buyers"))
-    revenue = (dates.join(daily, "event_date", "left")
-               .withColumn("_day", F.unix_date("event_date")))
-    w = Window.orderBy("_day").rangeBetween(-(days - 1), 0)
-    # Dates are few (one row per calendar day), so one ordered window over them is cheap.
-    revenue = revenue.withColumn("_rev7", F.sum("_rev").over(w))
-    return (revenue.join(buyers, "event_date", "left")
-            .select("event_date", F.coalesce(F.col("_rev7").cast("double"), F.lit(0.0)).alias("revenue_7d"),
-                    F.coalesce("_buyers", F.lit(0)).cast("long").alias("buyers_7d")))
+    purchase = F.col("event_type") == "purchase"
+    per_user_day = (silver.filter(F.col("event_date").isNotNull())
+                    .groupBy("event_date", "user_id")
+                    .agg(F.sum(F.when(purchase, F.col("amount").cast("decimal(18,6)"))).alias("_rev"),
+                         F.max(purchase).alias("_bought")))
+    spread = per_user_day.select(
+        "user_id", "_rev", "_bought",
+        F.posexplode(F.sequence(F.col("event_date"), F.date_add("event_date", days - 1))).alias("_k", "target"))
+    return (spread.groupBy("target")
+            .agg(F.max(F.col("_k") == 0).alias("_present"), F.sum("_rev").alias("_rev7"),
+                 F.countDistinct(F.when(F.col("_bought"), F.col("user_id"))).alias("buyers_7d"))
+            .filter("_present")
+            .select(F.col("target").alias("event_date"),
+                    F.coalesce(F.col("_rev7").cast("double"), F.lit(0.0)).alias("revenue_7d"), "buyers_7d"))
 
 
 def user_spend_summary(silver: DataFrame) -> DataFrame:
