@@ -115,15 +115,21 @@ def user_spend_summary(silver: DataFrame) -> DataFrame:
 
 
 def weekly_cohort_retention(silver: DataFrame) -> DataFrame:
-    """Buyers by week of first purchase, and how many buy in each later week."""
+    """Buyers by week of first purchase, and how many buy in each later week.
+
+    One branch: distinct (user, week) purchase pairs, each user's cohort is
+    the minimum week over that user's pairs (a window over a handful of rows
+    per user), and the cohort size is the active count at offset 0, since
+    every buyer is active in their cohort week.
+    """
     weeks = (silver.filter((F.col("event_type") == "purchase") & F.col("event_date").isNotNull())
              .select("user_id", week_start("event_date").alias("week")).distinct())
-    cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = (weeks.join(cohorts, "user_id")
-              .withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
+    with_cohort = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    active = (with_cohort.withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
               .groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active_users")))
-    return active.join(sizes, "cohort_week").select("cohort_week", "week_offset", "active_users", "cohort_size")
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_size", size).select("cohort_week", "week_offset", "active_users",
+                                                         "cohort_size")
 
 
 def approx_daily_active_users(silver: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
