@@ -191,20 +191,20 @@ def findings(results: DataFrame, settings: AuditSettings = AuditSettings()) -> D
     items = [
         _when(c("exists_sev").isNotNull(), _finding(
             "cluster_policy_exists", 1, 1, c("exists_sev"),
-            F.when(c("exists_sev") == "OK", F.lit(f"Cluster policy '{s.policy_name}' exists"))
-             .otherwise(F.lit(f"Cluster policy '{s.policy_name}' not found")),
+            F.when(c("exists_sev") == "OK", F.lit(f"Baseline policy '{s.policy_name}' is defined"))
+             .otherwise(F.lit(f"No cluster policy is named '{s.policy_name}'")),
             F.when(c("exists_sev") == "OK", F.to_json(F.struct(c("policy_id").alias("policy_id"))))
              .otherwise(F.to_json(F.struct(c("available_policies").alias("available_policies")))))),
         _when(c("definition_sev").isNotNull(), _finding(
             "cluster_policy_definition", 1, 2, c("definition_sev"),
-            F.lit("Failed to parse cluster policy definition"),
+            F.lit("Baseline policy definition is not valid JSON"),
             F.to_json(F.struct(c("definition").alias("definition"))))),
         _when(c("auto_sev").isNotNull(), _finding(
             "auto_termination_enforced", 1, 3, c("auto_sev"),
-            F.when(c("auto_sev") == "WARN", F.lit("Auto-termination not enforced in policy"))
+            F.when(c("auto_sev") == "WARN", F.lit("Policy sets no auto-termination cap"))
              .when(c("auto_sev") == "OK", F.format_string(
-                 "Auto-termination enforced at %s minutes (<=%s)", c("auto_max_value"), F.lit(s.auto_termination_limit)))
-             .otherwise(F.format_string("Auto-termination max value %s exceeds %s minutes",
+                 "Auto-termination capped at %s minutes (limit %s)", c("auto_max_value"), F.lit(s.auto_termination_limit)))
+             .otherwise(F.format_string("Auto-termination cap of %s minutes is above the limit of %s",
                                         c("auto_max_value"), F.lit(s.auto_termination_limit))),
             F.when(c("auto_sev") == "WARN", F.to_json(F.struct(
                 F.coalesce(c("_auto_rule_text"), F.lit("{}")).alias("policy_section"))))
@@ -212,14 +212,14 @@ def findings(results: DataFrame, settings: AuditSettings = AuditSettings()) -> D
              .otherwise(F.to_json(F.struct(c("auto_max_value").alias("max_value"),
                                            F.lit(f"<={s.auto_termination_limit:g}").alias("expected")))))),
         _when(c("policy_error"), _finding(
-            "cluster_policy_check", 1, 4, F.lit("FAIL"), F.lit("Failed to check cluster policies"),
+            "cluster_policy_check", 1, 4, F.lit("FAIL"), F.lit("Baseline policy could not be evaluated"),
             F.to_json(F.struct(error_text.alias("error"))))),
         _when(c("workers_sev").isNotNull(), _finding(
             "max_workers_enforced", 2, 1, c("workers_sev"),
-            F.when(c("workers_sev") == "WARN", F.lit("Max workers not enforced in policy"))
+            F.when(c("workers_sev") == "WARN", F.lit("Policy sets no worker cap"))
              .when(c("workers_sev") == "OK", F.format_string(
-                 "Max workers enforced at %s (<=%s)", F.array_max("max_values"), F.lit(s.max_workers_limit)))
-             .otherwise(F.format_string("Max workers %s exceeds %s", F.array_max("max_values"),
+                 "Workers capped at %s (limit %s)", F.array_max("max_values"), F.lit(s.max_workers_limit)))
+             .otherwise(F.format_string("Worker cap of %s is above the limit of %s", F.array_max("max_values"),
                                         F.lit(s.max_workers_limit))),
             F.when(c("workers_sev") == "WARN", F.to_json(F.struct(c("_worker_sections").alias("policy_sections"))))
              .when(c("workers_sev") == "OK", F.to_json(F.struct(c("max_values").alias("max_values"))))
@@ -227,43 +227,43 @@ def findings(results: DataFrame, settings: AuditSettings = AuditSettings()) -> D
                                            F.lit(f"<={s.max_workers_limit:g}").alias("expected")))))),
         _when(c("tags_sev").isNotNull(), _finding(
             "required_tags_enforced", 2, 2, c("tags_sev"),
-            F.when(c("tags_sev") == "OK", F.lit("All required tags enforced: " + ", ".join(s.required_tags)))
-             .otherwise(F.concat(F.lit("Missing required tags in policy: "), F.array_join("missing_tags", ", "))),
+            F.when(c("tags_sev") == "OK", F.lit("Policy enforces the tags " + ", ".join(s.required_tags)))
+             .otherwise(F.concat(F.lit("Policy does not enforce the tags "), F.array_join("missing_tags", ", "))),
             F.when(c("tags_sev") == "OK", F.to_json(F.struct(
                 F.array(*[F.lit(t) for t in s.required_tags]).alias("tags"))))
              .otherwise(F.to_json(F.struct(c("missing_tags").alias("missing_tags")))))),
         _when(c("tags_error"), _finding(
-            "tags_cost_controls_check", 2, 3, F.lit("FAIL"), F.lit("Failed to check tags and cost controls"),
+            "tags_cost_controls_check", 2, 3, F.lit("FAIL"), F.lit("Worker and tag rules could not be evaluated"),
             F.to_json(F.struct(error_text.alias("error"))))),
         _when(c("clusters_sev").isNotNull(), _finding(
             "no_all_purpose_clusters", 3, 1, c("clusters_sev"),
-            F.when(c("cluster_count") == 0, F.lit("No clusters currently running"))
-             .when(c("clusters_sev") == "WARN", F.lit("DRY-RUN: cluster types not validated"))
+            F.when(c("cluster_count") == 0, F.lit("Workspace lists no clusters"))
+             .when(c("clusters_sev") == "WARN", F.lit("Dry-run inventory: cluster sources are not judged"))
              .when(c("clusters_sev") == "FAIL", F.format_string(
-                 "Found %d all-purpose cluster(s)", F.size("offending_clusters")))
-             .otherwise(F.lit("No all-purpose clusters detected")),
+                 "%d cluster(s) not created by jobs", F.size("offending_clusters")))
+             .otherwise(F.lit("Every cluster was created by a job")),
             F.when(c("clusters_sev") == "FAIL", F.to_json(F.struct(c("offending_clusters").alias("clusters"))))
              .otherwise(F.to_json(F.struct(c("cluster_count").alias("cluster_count")))))),
         _when(c("clusters_error"), _finding(
-            "clusters_check", 3, 2, F.lit("FAIL"), F.lit("Failed to check clusters"),
+            "clusters_check", 3, 2, F.lit("FAIL"), F.lit("Cluster inventory could not be read"),
             F.to_json(F.struct(error_text.alias("error"))))),
         _when(c("scope_sev").isNotNull(), _finding(
             "platform_secret_scope_exists", 4, 1, c("scope_sev"),
-            F.when(c("scope_sev") == "OK", F.lit(f"Secret scope '{s.scope}' exists"))
-             .otherwise(F.lit(f"Secret scope '{s.scope}' not found")),
+            F.when(c("scope_sev") == "OK", F.lit(f"Secret scope '{s.scope}' is present"))
+             .otherwise(F.lit(f"Secret scope '{s.scope}' is missing")),
             F.to_json(F.struct(F.lit(s.scope).alias("scope_name"), c("scope_backend").alias("backend_type"))))),
         _when(c("scopes_error"), _finding(
-            "check_secret_scopes", 4, 2, F.lit("FAIL"), F.lit("Failed to check secret scopes"),
+            "check_secret_scopes", 4, 2, F.lit("FAIL"), F.lit("Secret scope inventory could not be read"),
             F.to_json(F.struct(error_text.alias("error"))))),
         _when(c("conf_sev").isNotNull(), _finding(
             "workspace_configuration_baseline", 5, 1, c("conf_sev"),
-            F.when(c("conf_sev") == "OK", F.lit("Workspace configuration retrieved successfully"))
-             .otherwise(F.lit("Unable to retrieve workspace configuration")),
+            F.when(c("conf_sev") == "OK", F.lit("Workspace settings were read"))
+             .otherwise(F.lit("No workspace settings are available")),
             F.when(c("conf_sev") == "OK", F.to_json(F.struct(c("config_count").alias("config_count"),
                                                              mode.alias("mode"))))
              .otherwise(F.lit("{}")))),
         _when(c("conf_error"), _finding(
-            "workspace_settings_check", 5, 2, F.lit("WARN"), F.lit("Could not check workspace settings"),
+            "workspace_settings_check", 5, 2, F.lit("WARN"), F.lit("Workspace settings could not be read"),
             F.to_json(F.struct(error_text.alias("error"))))),
     ]
     return results.select("workspace_id", F.inline(F.array_compact(F.array(*items))))
