@@ -103,14 +103,21 @@ def finished(runs: DataFrame) -> DataFrame:
 def nearest_rank(df: DataFrame, key: str, value: str, quantiles: dict[str, float]) -> DataFrame:
     """Exact nearest-rank percentiles of ``value`` per ``key``: the value at rank ceil(q x n).
 
-    A rank window sorts each key's values and can spill to disk, so a key
-    holding a large share of rows costs time, not memory; NULL values are
-    left out of both rank and count.
+    A key may hold a large share of all rows, so its values are not ranked
+    in one task: rows are range-partitioned on (key, value), which splits a
+    hot key across partitions by value; each partition ranks its own slice,
+    and a small table of slice sizes turns local ranks into global ones.
+    NULL values are left out of both rank and count.
     """
     present = df.filter(F.col(value).isNotNull()).select(key, value)
-    w = Window.partitionBy(key).orderBy(value)
-    ranked = present.withColumns({"_rank": F.row_number().over(w),
-                                  "_n": F.count(F.lit(1)).over(Window.partitionBy(key))})
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = present.repartitionByRange(parts, key, value).withColumn("_slice", F.spark_partition_id())
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice", key).orderBy(value)))
+    sizes = local.groupBy("_slice", key).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+               .withColumn("_n", F.sum("_size").over(Window.partitionBy(key))))
+    ranked = local.join(offsets, ["_slice", key]).withColumn("_rank", F.col("_offset") + F.col("_local"))
     picks = [F.max(F.when(F.col("_rank") == F.greatest(F.lit(1), F.ceil(F.lit(q) * F.col("_n"))), F.col(value)))
              .alias(name) for name, q in quantiles.items()]
     return ranked.groupBy(key).agg(*picks)

@@ -70,3 +70,17 @@ def test_signature_masks_ids_and_quotes(spark):
     df = spark.createDataFrame([("  Table `db`.`t_42` not found in 'x y'  after 12 tries\nstack line 3",)],
                                "m string")
     assert df.select(J.error_signature(F.col("m"))).first()[0] == "Table ?.? not found in ? after # tries"
+
+
+def test_nearest_rank_on_a_hot_key(spark):
+    import math
+    import random
+    rng = random.Random(5)
+    rows = [(1, float(rng.randint(0, 500))) for _ in range(5000)] + [(2, float(v)) for v in range(7)] + [(3, None)]
+    df = spark.createDataFrame(rows, "k long, v double").repartition(16)
+    got = {r["k"]: r for r in J.nearest_rank(df, "k", "v", {"p50": 0.5, "p95": 0.95, "p1": 0.01}).collect()}
+    for k in (1, 2):
+        values = sorted(v for kk, v in rows if kk == k)
+        for name, q in (("p50", 0.5), ("p95", 0.95), ("p1", 0.01)):
+            assert got[k][name] == values[max(1, math.ceil(q * len(values))) - 1]
+    assert 3 not in got
