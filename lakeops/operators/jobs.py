@@ -192,22 +192,48 @@ def concurrency_peak(runs: DataFrame) -> DataFrame:
 
 
 def failure_streaks(runs: DataFrame) -> DataFrame:
-    """Per job: the longest run of consecutive FAILED finished runs and the streak ending at the last run."""
+    """Per job: the longest run of consecutive FAILED finished runs and the streak ending at the last run.
+
+    A job may hold a large share of all runs, so its timeline is not scanned
+    in one task: runs are range-partitioned on (job, start, run id), each
+    partition summarises its slice (length, leading and trailing failures,
+    longest streak inside, all failed), and the slices of a job - at most one
+    per partition - are folded in order with ``aggregate``.
+    """
     done = finished(current_runs(runs)).select("job_id", "run_id", "start_time",
                                                (F.col("result_state") == "FAILED").alias("failed"))
-    order = Window.partitionBy("job_id").orderBy("start_time", "run_id")
-    by_outcome = Window.partitionBy("job_id", "failed").orderBy("start_time", "run_id")
-    seq = done.withColumns({"_n": F.row_number().over(order), "_k": F.row_number().over(by_outcome)})
-    islands = (seq.filter("failed").groupBy("job_id", (F.col("_n") - F.col("_k")).alias("_island"))
-               .agg(F.count(F.lit(1)).alias("_len"), F.max("_n").alias("_end")))
-    last = seq.groupBy("job_id").agg(F.max("_n").alias("_last"))
-    streaks = islands.groupBy("job_id").agg(
-        F.max("_len").alias("longest_streak"), F.max_by("_len", "_end").alias("_tail_len"),
-        F.max("_end").alias("_tail_end"))
-    return (last.join(streaks, "job_id", "left")
-            .select("job_id", F.coalesce("longest_streak", F.lit(0)).cast("long").alias("longest_streak"),
-                    F.when(F.col("_tail_end") == F.col("_last"), F.col("_tail_len")).otherwise(F.lit(0))
-                    .cast("long").alias("current_streak")))
+    parts = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (done.repartitionByRange(parts, "job_id", "start_time", "run_id")
+              .withColumn("_slice", F.spark_partition_id()))
+    order = Window.partitionBy("_slice", "job_id").orderBy("start_time", "run_id")
+    by_outcome = Window.partitionBy("_slice", "job_id", "failed").orderBy("start_time", "run_id")
+    seq = sliced.withColumns({"_n": F.row_number().over(order), "_k": F.row_number().over(by_outcome)})
+    islands = (seq.filter("failed").groupBy("_slice", "job_id", (F.col("_n") - F.col("_k")).alias("_island"))
+               .agg(F.count(F.lit(1)).alias("_len"), F.min("_n").alias("_first"), F.max("_n").alias("_end")))
+    sizes = seq.groupBy("_slice", "job_id").agg(F.count(F.lit(1)).alias("n"))
+    zero = F.lit(0).cast("long")
+    slices = (sizes.join(islands, ["_slice", "job_id"], "left")
+              .groupBy("_slice", "job_id", "n")
+              .agg(F.coalesce(F.max("_len"), zero).alias("best"),
+                   F.coalesce(F.max(F.when(F.col("_first") == 1, F.col("_len"))), zero).alias("lead"),
+                   F.coalesce(F.max(F.when(F.col("_end") == F.col("n"), F.col("_len"))), zero).alias("trail"))
+              .withColumn("all", F.col("lead") == F.col("n")))
+    folded = slices.groupBy("job_id").agg(F.sort_array(F.collect_list(F.struct(
+        "_slice", F.col("n").cast("long").alias("n"), F.col("best").cast("long").alias("best"),
+        F.col("lead").cast("long").alias("lead"), F.col("trail").cast("long").alias("trail"), "all"))).alias("_parts"))
+
+    def combine(acc, x):
+        return F.struct(
+            (acc["n"] + x["n"]).alias("n"),
+            F.greatest(acc["best"], x["best"], acc["trail"] + x["lead"]).alias("best"),
+            F.when(acc["all"], acc["n"] + x["lead"]).otherwise(acc["lead"]).alias("lead"),
+            F.when(x["all"], acc["trail"] + x["n"]).otherwise(x["trail"]).alias("trail"),
+            (acc["all"] & x["all"]).alias("all"))
+
+    start = F.struct(zero.alias("n"), zero.alias("best"), zero.alias("lead"), zero.alias("trail"),
+                     F.lit(True).alias("all"))
+    total = F.aggregate("_parts", start, combine)
+    return folded.select("job_id", total["best"].alias("longest_streak"), total["trail"].alias("current_streak"))
 
 
 def job_cost_reliability(usage: DataFrame, runs: DataFrame) -> DataFrame:

@@ -84,3 +84,27 @@ def test_nearest_rank_on_a_hot_key(spark):
         for name, q in (("p50", 0.5), ("p95", 0.95), ("p1", 0.01)):
             assert got[k][name] == values[max(1, math.ceil(q * len(values))) - 1]
     assert 3 not in got
+
+
+def test_streaks_split_across_slices_match_a_sequential_scan(spark):
+    import random
+    rng = random.Random(11)
+    rows, states = [], {}
+    for job, n in ((1, 3000), (2, 40), (3, 1)):
+        seq = [rng.random() < (0.7 if job == 1 else 0.3) for _ in range(n)]
+        states[job] = seq
+        for i, failed in enumerate(seq):
+            rows.append((1, job, "j", job * 100000 + i, "TERMINATED", "FAILED" if failed else "SUCCESS",
+                         T + dt.timedelta(minutes=i), T + dt.timedelta(minutes=i, seconds=30), None, None))
+    runs = spark.createDataFrame(rows, JOB_RUNS_SCHEMA).repartition(7)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {r["job_id"]: (r["longest_streak"], r["current_streak"]) for r in J.failure_streaks(runs).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for job, seq in states.items():
+        best = cur = 0
+        for failed in seq:
+            cur = cur + 1 if failed else 0
+            best = max(best, cur)
+        assert got[job] == (best, cur)
