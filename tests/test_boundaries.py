@@ -108,3 +108,24 @@ def test_streaks_split_across_slices_match_a_sequential_scan(spark):
             cur = cur + 1 if failed else 0
             best = max(best, cur)
         assert got[job] == (best, cur)
+
+
+def test_prior_outcomes_count_only_earlier_completions(spark):
+    from lakeops.operators.models import prior_outcomes
+    data = []
+    for i in range(400):
+        start = T + dt.timedelta(minutes=10 * i)
+        data.append((i, 1 if i % 2 else 2, start, start + dt.timedelta(minutes=25), i % 3 == 0))
+    done = spark.createDataFrame(data, "run_id long, job_id long, start_time timestamp, end_time timestamp, "
+                                       "_failed boolean").repartition(5)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {r["run_id"]: r for r in prior_outcomes(done, "job_id").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for run_id, job, start, _, _ in data:
+        known = [(e, f) for r, j, s, e, f in data if j == job and e < start]
+        assert got[run_id]["job_id_prior_runs"] == len(known)
+        assert got[run_id]["job_id_prior_fails"] == sum(f for _, f in known)
+        last = max(known)[1] if known else None
+        assert got[run_id]["job_id_last_failed"] == (-1 if last is None else int(last))
