@@ -49,7 +49,7 @@ def workspace_docs(ws, policies=None, clusters=None, scopes=None, conf=None):
         "policies": policies if policies is not None else policies_doc(COMPLIANT_RULES),
         "clusters": clusters if clusters is not None else json.dumps({"clusters": [JOB_CLUSTER]}),
         "secret_scopes": scopes if scopes is not None else json.dumps(
-            {"scopes": [{"name": "platform", "backend_type": "DATABRICKS"}]}),
+            {"scopes": [{"name": "platform", "backend_type": "MANAGED"}]}),
         "workspace_conf": conf if conf is not None else json.dumps({"a": "1", "b": None, "c": "x"}),
     }
     return [(ws, kind, T1, body) for kind, body in docs.items() if body != "SKIP"]
