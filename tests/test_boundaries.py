@@ -1,4 +1,4 @@
-"""Edge rows built by the tests: look-back bounds, ties at the limit, null tag maps, short runs."""
+"""Edge rows made up for the tests: look-back bounds, ties at the limit, null tag maps, short runs."""
 
 from __future__ import annotations
 

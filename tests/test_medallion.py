@@ -15,6 +15,7 @@ from tests.conftest import assert_same_rows, duck_over
 
 T0 = dt.datetime(2024, 10, 1, 12, 0, tzinfo=dt.timezone.utc)
 
+# Five made-up events on one day, with two identical purchases under different ids.
 SEED = [
     (1, "u1", "purchase", 42.5, "2024-10-01T12:00:00Z", T0),
     (2, "u2", "purchase", 13.0, "2024-10-01T12:05:00Z", T0),
