@@ -161,3 +161,71 @@ UNION ALL SELECT workspace_id, 'clusters_check', 'FAIL' FROM judged WHERE clu_do
 UNION ALL SELECT workspace_id, 'check_secret_scopes', 'FAIL' FROM judged WHERE scp_doc = 'unusable'
 UNION ALL SELECT workspace_id, 'workspace_settings_check', 'WARN' FROM judged WHERE cnf_doc = 'unusable'
 """
+
+
+def _check_rows(sql: str, order: int, emit: int) -> str:
+    return f"SELECT workspace_id, check_name, severity, {order} AS check_order, {emit} AS emit_order FROM ({sql})"
+
+
+_ERROR_ORDER = """
+CASE check_name WHEN 'cluster_policy_check' THEN 1 WHEN 'tags_cost_controls_check' THEN 2
+  WHEN 'clusters_check' THEN 3 WHEN 'check_secret_scopes' THEN 4 ELSE 5 END"""
+_ERROR_EMIT = """
+CASE check_name WHEN 'cluster_policy_check' THEN 4 WHEN 'tags_cost_controls_check' THEN 3 ELSE 2 END"""
+
+# Every finding of the audit: the check statements above, with report order.
+AUDIT_FINDINGS_SQL = " UNION ALL ".join([
+    _check_rows(AUDIT_POLICY_EXISTS_SQL, 1, 1),
+    _check_rows(AUDIT_POLICY_DEFINITION_SQL, 1, 2),
+    _check_rows(AUDIT_AUTO_TERMINATION_SQL, 1, 3),
+    _check_rows(AUDIT_MAX_WORKERS_SQL, 2, 1),
+    _check_rows(AUDIT_REQUIRED_TAGS_SQL, 2, 2),
+    _check_rows(AUDIT_ALL_PURPOSE_CLUSTERS_SQL, 3, 1),
+    _check_rows(AUDIT_SECRET_SCOPE_SQL, 4, 1),
+    _check_rows(AUDIT_WORKSPACE_CONF_SQL, 5, 1),
+    f"SELECT workspace_id, check_name, severity, {_ERROR_ORDER} AS check_order, {_ERROR_EMIT} AS emit_order "
+    f"FROM ({AUDIT_ERRORS_SQL})",
+])
+
+COMPLIANCE_AUDIT_RUN_SQL = f"""
+SELECT workspace_id, check_name, severity, CAST(check_order AS INTEGER) AS check_order
+FROM ({AUDIT_FINDINGS_SQL})
+"""
+
+AUDIT_SUMMARY_SQL = f"""
+WITH f AS ({AUDIT_FINDINGS_SQL}), c AS (
+  SELECT workspace_id, count(*) AS total, count(*) FILTER (WHERE severity = 'OK') AS ok,
+         count(*) FILTER (WHERE severity = 'WARN') AS warn, count(*) FILTER (WHERE severity = 'FAIL') AS fail
+  FROM f GROUP BY ALL
+)
+SELECT w.workspace_id, coalesce(total, 0) AS total, coalesce(ok, 0) AS ok, coalesce(warn, 0) AS warn,
+       coalesce(fail, 0) AS fail, CASE WHEN w.dry_run THEN 'DRY-RUN' ELSE 'REAL' END AS environment,
+       CAST(CASE WHEN coalesce(fail, 0) > 0 THEN 3 WHEN coalesce(warn, 0) > 0 THEN 2 ELSE 0 END AS INTEGER) AS exit_code
+FROM workspaces w LEFT JOIN c USING (workspace_id)
+"""
+
+AUDIT_GATE_SQL = f"""
+WITH s AS ({AUDIT_SUMMARY_SQL})
+SELECT CAST(coalesce(max(exit_code), 0) AS INTEGER) AS exit_code, count(*) AS workspaces,
+       count(*) FILTER (WHERE exit_code = 3) AS failing, count(*) FILTER (WHERE exit_code = 2) AS warning
+FROM s
+"""
+
+FINDINGS_BY_SEVERITY_SQL = f"""
+SELECT workspace_id,
+       CAST(row_number() OVER (PARTITION BY workspace_id ORDER BY
+            CASE severity WHEN 'FAIL' THEN 0 WHEN 'WARN' THEN 1 ELSE 2 END, check_order, emit_order) AS INTEGER) AS rank,
+       check_name, severity
+FROM ({AUDIT_FINDINGS_SQL})
+"""
+
+FLEET_COMPLIANCE_OVERVIEW_SQL = f"""
+SELECT check_name, count(DISTINCT workspace_id) FILTER (WHERE severity = 'OK') AS ok,
+       count(DISTINCT workspace_id) FILTER (WHERE severity = 'WARN') AS warn,
+       count(DISTINCT workspace_id) FILTER (WHERE severity = 'FAIL') AS fail,
+       count(DISTINCT workspace_id) FILTER (WHERE severity = 'FAIL')
+         / (count(DISTINCT workspace_id) FILTER (WHERE severity = 'OK')
+            + count(DISTINCT workspace_id) FILTER (WHERE severity = 'WARN')
+            + count(DISTINCT workspace_id) FILTER (WHERE severity = 'FAIL')) AS fail_share
+FROM ({AUDIT_FINDINGS_SQL}) GROUP BY check_name
+"""

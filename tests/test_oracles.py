@@ -94,6 +94,12 @@ AUDIT_CASES = {
     "audit_secret_scope": (A.audit_secret_scope, AS.AUDIT_SECRET_SCOPE_SQL),
     "audit_workspace_conf": (A.audit_workspace_conf, AS.AUDIT_WORKSPACE_CONF_SQL),
     "audit_errors": (A.audit_errors, AS.AUDIT_ERRORS_SQL),
+    "compliance_audit_run": (lambda s, d: A.compliance_audit_run(s, d).drop("message", "details"),
+                             AS.COMPLIANCE_AUDIT_RUN_SQL),
+    "audit_summary": (A.audit_summary, AS.AUDIT_SUMMARY_SQL),
+    "audit_gate": (A.audit_gate, AS.AUDIT_GATE_SQL),
+    "findings_by_severity": (A.findings_by_severity, AS.FINDINGS_BY_SEVERITY_SQL),
+    "fleet_compliance_overview": (A.fleet_compliance_overview, AS.FLEET_COMPLIANCE_OVERVIEW_SQL),
 }
 
 
