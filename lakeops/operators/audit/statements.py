@@ -5,7 +5,7 @@ scope 'platform', limits 15 and 8), as an independent statement of what the
 Spark checks return.
 """
 
-from lakeops.sources.inventory import INVENTORY_CLUSTERS_SQL, INVENTORY_POLICIES_SQL, _LATEST_DOCUMENTS_SQL
+from lakeops.sources.inventory import INVENTORY_CLUSTERS_SQL, INVENTORY_POLICIES_SQL
 
 _NUMERIC = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
@@ -229,3 +229,65 @@ SELECT check_name, count(DISTINCT workspace_id) FILTER (WHERE severity = 'OK') A
             + count(DISTINCT workspace_id) FILTER (WHERE severity = 'FAIL')) AS fail_share
 FROM ({AUDIT_FINDINGS_SQL}) GROUP BY check_name
 """
+
+
+def _scalar_text(expr: str) -> str:
+    """Text of a JSON scalar (strings as they are, numbers and booleans as written); NULL otherwise."""
+    return (f"CASE WHEN json_type({expr}) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') "
+            f"THEN json_extract_string({expr}, '$') END")
+
+
+def _number(expr: str) -> str:
+    return f"CASE WHEN json_type({expr}) IN {_NUMERIC} THEN CAST({expr} AS DOUBLE) END"
+
+
+POLICY_RULES_SQL = _STATE_SQL + f"""
+, defs AS (
+  SELECT workspace_id, def FROM judged WHERE pol_ok AND has_target AND def_obj
+), entries AS (
+  SELECT workspace_id, k AS attribute, json_extract(def, '$."' || k || '"') AS r
+  FROM (SELECT workspace_id, def, unnest(json_keys(def)) AS k FROM defs)
+), parts AS (
+  SELECT workspace_id, attribute, json_type(r) = 'OBJECT' AS obj,
+         json_extract(r, '$.type') AS t, json_extract(r, '$.minValue') AS mn, json_extract(r, '$.maxValue') AS mx,
+         json_extract(r, '$.values') AS vs, json_extract(r, '$.value') AS v, json_extract(r, '$.defaultValue') AS dv
+  FROM entries
+)
+SELECT workspace_id, attribute,
+       CASE WHEN obj THEN {_scalar_text('t')} END AS rule_type,
+       CASE WHEN obj THEN {_number('mn')} END AS min_value,
+       CASE WHEN obj THEN {_number('mx')} END AS max_value,
+       CASE WHEN obj AND json_type(vs) = 'ARRAY'
+                 AND coalesce(list_bool_and(list_transform(CAST(json_extract(vs, '$[*]') AS JSON[]),
+                                                           lambda x: json_type(x) = 'VARCHAR')), true)
+            THEN CAST(from_json(vs, '["VARCHAR"]') AS VARCHAR[]) END AS allowed_values,
+       CASE WHEN obj THEN {_scalar_text('v')} END AS fixed_value,
+       CASE WHEN obj THEN {_scalar_text('dv')} END AS default_value
+FROM parts
+"""
+
+CLUSTER_RULE_VIOLATIONS_SQL = f"""
+WITH rules AS ({POLICY_RULES_SQL}), clusters AS ({INVENTORY_CLUSTERS_SQL}),
+pairs AS (
+  SELECT c.workspace_id, c.position, c.cluster_id, r.attribute, r.rule_type, r.min_value, r.max_value,
+         r.allowed_values, r.fixed_value,
+         CASE r.attribute
+           WHEN 'num_workers' THEN CAST(c.num_workers AS VARCHAR)
+           WHEN 'autoscale.min_workers' THEN CAST(c.autoscale_min AS VARCHAR)
+           WHEN 'autoscale.max_workers' THEN CAST(c.autoscale_max AS VARCHAR)
+           WHEN 'autotermination_minutes' THEN CAST(c.autotermination_minutes AS VARCHAR)
+           WHEN 'node_type_id' THEN c.node_type_id
+           WHEN 'driver_node_type_id' THEN c.driver_node_type_id
+           ELSE CASE WHEN starts_with(r.attribute, 'custom_tags.') THEN c.custom_tags[substr(r.attribute, 13)] END
+         END AS actual
+  FROM clusters c JOIN rules r USING (workspace_id)
+  WHERE r.rule_type IN ('range', 'allowlist', 'fixed')
+)
+SELECT workspace_id, position, cluster_id, attribute, rule_type, actual FROM pairs
+WHERE CASE rule_type
+  WHEN 'range' THEN actual IS NOT NULL AND (TRY_CAST(actual AS DOUBLE) IS NULL
+                     OR (min_value IS NOT NULL AND TRY_CAST(actual AS DOUBLE) < min_value)
+                     OR (max_value IS NOT NULL AND TRY_CAST(actual AS DOUBLE) > max_value))
+  WHEN 'allowlist' THEN actual IS NOT NULL AND allowed_values IS NOT NULL AND NOT list_contains(allowed_values, actual)
+  ELSE actual IS DISTINCT FROM fixed_value END
+"""

@@ -100,6 +100,8 @@ AUDIT_CASES = {
     "audit_gate": (A.audit_gate, AS.AUDIT_GATE_SQL),
     "findings_by_severity": (A.findings_by_severity, AS.FINDINGS_BY_SEVERITY_SQL),
     "fleet_compliance_overview": (A.fleet_compliance_overview, AS.FLEET_COMPLIANCE_OVERVIEW_SQL),
+    "policy_rules": (A.policy_rules, AS.POLICY_RULES_SQL),
+    "cluster_rule_violations": (A.cluster_rule_violations, AS.CLUSTER_RULE_VIOLATIONS_SQL),
 }
 
 
