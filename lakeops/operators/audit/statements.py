@@ -291,3 +291,15 @@ WHERE CASE rule_type
   WHEN 'allowlist' THEN actual IS NOT NULL AND allowed_values IS NOT NULL AND NOT list_contains(allowed_values, actual)
   ELSE actual IS DISTINCT FROM fixed_value END
 """
+
+NONCOMPLIANT_CLUSTER_COST_SQL = f"""
+WITH v AS (SELECT DISTINCT workspace_id, cluster_id, attribute FROM ({CLUSTER_RULE_VIOLATIONS_SQL})),
+u AS (
+  SELECT workspace_id, usage_metadata.cluster_id AS cluster_id, usage_quantity FROM billing_usage
+  WHERE usage_type = 'COMPUTE'
+)
+SELECT v.workspace_id, v.attribute, count(DISTINCT u.cluster_id) AS clusters, count(*) AS usage_records,
+       CAST(sum(CAST(u.usage_quantity AS DECIMAL(18,6))) AS DOUBLE) AS total_dbus
+FROM u JOIN v ON u.workspace_id = v.workspace_id AND u.cluster_id = v.cluster_id
+GROUP BY v.workspace_id, v.attribute
+"""

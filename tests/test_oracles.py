@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeops.operators import events as E
 from lakeops.operators import jobs as J
@@ -13,6 +14,7 @@ from lakeops.operators import quality as Q
 from lakeops.operators import usage as U
 from lakeops.operators.audit import statements as AS
 from lakeops.plans import audit as A
+from lakeops.plans import incremental as INC
 from lakeops.plans import reports as R
 from lakeops.sources import inventory as I
 from tests.conftest import assert_same_rows, duck_over
@@ -44,6 +46,11 @@ CASES = {
     "job_cost_reliability": (R.job_cost_reliability, J.JOB_COST_RELIABILITY_SQL, False),
     "run_duration_outliers": (R.run_duration_outliers, J.RUN_DURATION_OUTLIERS_SQL, False),
     "sku_cost_mix": (R.sku_cost_mix, U.SKU_COST_MIX_SQL, False),
+    "usage_dedup_load": (lambda s, d: INC.usage_dedup_load(s, d).select(
+        "record_id", "workspace_id", "usage_date", "usage_quantity",
+        F.col("usage_metadata.cluster_id").alias("cluster_id"), F.col("usage_metadata.job_id").alias("job_id")),
+        "SELECT record_id, workspace_id, usage_date, usage_quantity, usage_metadata.cluster_id AS cluster_id, "
+        f"usage_metadata.job_id AS job_id FROM ({U.USAGE_DEDUP_LOAD_SQL})", False),
     "usage_tag_backfill": (R.usage_tag_backfill, U.USAGE_TAG_BACKFILL_SQL, False),
     "all_purpose_cluster_cost": (R.all_purpose_cluster_cost, U.ALL_PURPOSE_CLUSTER_COST_SQL, False),
     "wasted_compute": (lambda s, d: R.wasted_compute(s, d, AS_OF), J.WASTED_COMPUTE_SQL, False),
@@ -102,6 +109,7 @@ AUDIT_CASES = {
     "fleet_compliance_overview": (A.fleet_compliance_overview, AS.FLEET_COMPLIANCE_OVERVIEW_SQL),
     "policy_rules": (A.policy_rules, AS.POLICY_RULES_SQL),
     "cluster_rule_violations": (A.cluster_rule_violations, AS.CLUSTER_RULE_VIOLATIONS_SQL),
+    "noncompliant_cluster_cost": (A.noncompliant_cluster_cost, AS.NONCOMPLIANT_CLUSTER_COST_SQL),
 }
 
 
