@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeops.functions.jsontypes import as_double, is_empty, json_kind, vget
 from lakeops.sources import inventory as inv
@@ -43,34 +44,43 @@ def _key_path(key: str, field: str | None = None) -> str:
 def workspace_state(workspaces: DataFrame, docs: DataFrame, settings: AuditSettings = AuditSettings()) -> DataFrame:
     """One row per workspace with everything the checks read.
 
-    All inputs are reduced to at most one row per workspace before the
-    joins, so every join is one-to-one on ``workspace_id``.
+    The chosen documents are pivoted to one row per workspace (one small
+    aggregation), and each list is then read with array functions on that
+    row - the first policy with the target name, the clusters not created by
+    jobs, the matching secret scope - so no list is exploded and joined back.
     """
-    pols = inv.policies(docs)
-    policy_lists = (pols.groupBy("workspace_id")
-                    .agg(F.sort_array(F.collect_list(F.struct("position", "name"))).alias("_plist"))
-                    .select("workspace_id", F.transform("_plist", lambda x: x["name"]).alias("_names")))
-    targets = (pols.filter(F.col("name") == settings.policy_name)
-               .groupBy("workspace_id")
-               .agg(F.min_by(F.struct("policy_id", "definition"), "position").alias("_target")))
-
-    cl = inv.clusters(docs)
-    offends = ~F.col("cluster_source").eqNullSafe("JOB")
-    cluster_agg = cl.groupBy("workspace_id").agg(
-        F.count(F.lit(1)).alias("_n_clusters"),
-        F.sort_array(F.collect_list(F.when(offends, F.struct("position", "cluster_id")))).alias("_offenders"),
-    )
-    scopes = (inv.secret_scopes(docs).filter(F.col("name") == settings.scope)
-              .groupBy("workspace_id").agg(F.min_by("backend_type", "position").alias("_scope_backend"),
-                                           F.count(F.lit(1)).alias("_scope_hits")))
-
-    state = (workspaces.select("workspace_id", "dry_run")
-             .join(inv.document_status(docs), "workspace_id", "left")
-             .join(policy_lists, "workspace_id", "left")
-             .join(targets, "workspace_id", "left")
-             .join(cluster_agg, "workspace_id", "left")
-             .join(scopes, "workspace_id", "left")
-             .join(inv.settings_counts(docs), "workspace_id", "left"))
+    pivot = docs.groupBy("workspace_id").agg(*[
+        F.first(F.when(F.col("kind") == kind, F.struct("top", "usable")), ignorenulls=True).alias(f"_{kind}")
+        for kind in inv.KINDS])
+    state = workspaces.select("workspace_id", "dry_run").join(pivot, "workspace_id", "left")
+
+    def status(kind):
+        doc = F.col(f"_{kind}")
+        return F.when(doc.isNull(), F.lit(None).cast("string")).when(doc["usable"], "ok").otherwise("unusable")
+
+    def items(kind, key, element):
+        parsed = F.from_json(F.col(f"_{kind}")["top"].getItem(key), T.ArrayType(element))
+        return F.coalesce(parsed, F.array().cast(T.ArrayType(element)))
+
+    state = state.withColumns({f"{kind}_doc": status(kind) for kind in inv.KINDS})
+    state = state.withColumns({
+        "_policies_list": items("policies", "policies", inv.POLICY_ELEMENT),
+        "_clusters_list": items("clusters", "clusters", inv.CLUSTER_ELEMENT),
+        "_scopes_list": items("secret_scopes", "scopes", inv.SCOPE_ELEMENT),
+    })
+    targets = F.filter("_policies_list", lambda p: p["name"] == F.lit(settings.policy_name))
+    scope_hits = F.filter("_scopes_list", lambda x: x["name"] == F.lit(settings.scope))
+    offenders = F.filter("_clusters_list", lambda c: ~c["cluster_source"].eqNullSafe(F.lit("JOB")))
+    state = state.withColumns({
+        "_names": F.transform("_policies_list", lambda p: p["name"]),
+        "_target": F.try_element_at(targets, F.lit(1)),
+        "_n_clusters": F.size("_clusters_list"),
+        "_offender_ids": F.transform(offenders, lambda c: c["cluster_id"]),
+        "_scope_hits": F.size(scope_hits),
+        "_scope_backend": F.try_element_at(scope_hits, F.lit(1))["backend_type"],
+        "config_count": F.when(F.col("workspace_conf_doc") == "ok",
+                               F.size(F.col("_workspace_conf")["top"]).cast("long")),
+    })
 
     definition_text = F.col("_target.definition")
     state = state.withColumns({
@@ -122,10 +132,9 @@ def workspace_state(workspaces: DataFrame, docs: DataFrame, settings: AuditSetti
     state = state.withColumn("missing_tags", F.array_compact(F.array(*missing)))
 
     state = state.withColumns({
-        "cluster_count": F.coalesce(F.col("_n_clusters"), F.lit(0)).cast("long"),
-        "offending_clusters": F.transform(
-            F.array_compact(F.coalesce(F.col("_offenders"), F.array())), lambda x: x["cluster_id"]),
-        "scope_found": F.coalesce(F.col("_scope_hits"), F.lit(0)) > 0,
+        "cluster_count": F.col("_n_clusters").cast("long"),
+        "offending_clusters": F.col("_offender_ids"),
+        "scope_found": F.col("_scope_hits") > 0,
         "scope_backend": F.col("_scope_backend"),
     })
     return state
