@@ -24,7 +24,7 @@ def iso_instant(ts) -> Column:
     shaped = text.rlike(ISO_INSTANT_PATTERN)
     # A zone-less value is pinned to UTC so the session zone never matters.
     with_zone = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(shaped, with_zone.try_cast("timestamp"))
+    return F.when(shaped, with_zone.try_cast("timestamp_ltz"))
 
 
 def written_date(ts, instant: Column | None = None) -> Column:
