@@ -47,11 +47,12 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- raw feed and silver --------------------------------------------------------------------
 
-def event_quality_profile(spark, data_dir):
+def event_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(tables.raw_events(spark, data_dir), RAW_PROFILE_COLUMNS)
 
 
-def event_source_validation(spark, data_dir, quarantine_path: str | None = None):
+def event_source_validation(spark: SparkSession, data_dir: str,
+                            quarantine_path: str | None = None) -> DataFrame:
     """Validate the raw feed, store the failing rows with their reason, and return every row."""
     validated = E.validate_events(tables.raw_events(spark, data_dir))
     path = quarantine_path or f"{fresh_dir(spark, 'quarantine')}/quarantine"
@@ -59,133 +60,137 @@ def event_source_validation(spark, data_dir, quarantine_path: str | None = None)
     return validated
 
 
-def duplicate_id_conflicts(spark, data_dir):
+def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.duplicate_id_conflicts(tables.raw_events(spark, data_dir))
 
 
-def late_arrivals_daily(spark, data_dir, threshold_hours: float = 24.0):
+def late_arrivals_daily(spark: SparkSession, data_dir: str, threshold_hours: float = 24.0) -> DataFrame:
     return E.late_arrivals_daily(tables.raw_events(spark, data_dir), threshold_hours)
 
 
-def event_type_variants(spark, data_dir):
+def event_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.event_type_variants(tables.raw_events(spark, data_dir))
 
 
-def daily_revenue_rollup(spark, data_dir):
+def daily_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.revenue_rollup(silver(spark, data_dir))
 
 
-def rolling_revenue_7d(spark, data_dir):
+def rolling_revenue_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.rolling_revenue_7d(silver(spark, data_dir))
 
 
-def user_spend_summary(spark, data_dir):
+def user_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.user_spend_summary(silver(spark, data_dir))
 
 
-def weekly_cohort_retention(spark, data_dir):
+def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.weekly_cohort_retention(silver(spark, data_dir))
 
 
-def approx_daily_active_users(spark, data_dir):
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.approx_daily_active_users(silver(spark, data_dir))
 
 
-def approx_amount_quantiles(spark, data_dir):
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.approx_amount_quantiles(silver(spark, data_dir))
 
 
-def heavy_hitter_users(spark, data_dir, share: float = 0.01):
+def heavy_hitter_users(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     return E.heavy_hitters(tables.raw_events(spark, data_dir), share)
 
 
-def qa_event_sample(spark, data_dir, fraction: float = 0.001, seed: int = 42):
+def qa_event_sample(spark: SparkSession, data_dir: str, fraction: float = 0.001,
+                    seed: int = 42) -> DataFrame:
     return E.stratified_sample(tables.raw_events(spark, data_dir), fraction, seed)
 
 
 # ---- usage and cost -----------------------------------------------------------------------
 
-def _usage(spark, data_dir):
+def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.billing_usage(spark, data_dir)
 
 
-def top_users(spark, data_dir, as_of=None, days: int = 30, limit: int = 100):
+def top_users(spark: SparkSession, data_dir: str, as_of=None, days: int = 30,
+              limit: int = 100) -> DataFrame:
     usage = _usage(spark, data_dir)
     return U.top_users(usage, as_of or usage_end_date(usage), days, limit)
 
 
-def cost_allocation(spark, data_dir, as_of=None, days: int = 30, rate: str = U.DEFAULT_RATE):
+def cost_allocation(spark: SparkSession, data_dir: str, as_of=None, days: int = 30,
+                    rate: str = U.DEFAULT_RATE) -> DataFrame:
     usage = _usage(spark, data_dir)
     return U.cost_allocation(usage, as_of or usage_end_date(usage), days, rate)
 
 
-def chargeback_summary(spark, data_dir, as_of=None, days: int = 30, rate: str = U.DEFAULT_RATE):
+def chargeback_summary(spark: SparkSession, data_dir: str, as_of=None, days: int = 30,
+                       rate: str = U.DEFAULT_RATE) -> DataFrame:
     usage = _usage(spark, data_dir)
     return U.chargeback_summary(usage, as_of or usage_end_date(usage), days, rate)
 
 
-def untagged_usage(spark, data_dir, as_of=None, days: int = 30):
+def untagged_usage(spark: SparkSession, data_dir: str, as_of=None, days: int = 30) -> DataFrame:
     usage = _usage(spark, data_dir)
     return U.untagged_usage(usage, as_of or usage_end_date(usage), days)
 
 
-def monthly_chargeback(spark, data_dir, rate: str = U.DEFAULT_RATE):
+def monthly_chargeback(spark: SparkSession, data_dir: str, rate: str = U.DEFAULT_RATE) -> DataFrame:
     return U.monthly_chargeback(_usage(spark, data_dir), rate)
 
 
-def cost_center_running_total(spark, data_dir):
+def cost_center_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.cost_center_running_total(_usage(spark, data_dir))
 
 
-def workspace_cost_trend(spark, data_dir):
+def workspace_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.workspace_cost_trend(_usage(spark, data_dir))
 
 
-def cost_anomalies(spark, data_dir):
+def cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.cost_anomalies(_usage(spark, data_dir))
 
 
-def tag_hygiene_report(spark, data_dir):
+def tag_hygiene_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.tag_hygiene(_usage(spark, data_dir))
 
 
-def usage_forecast(spark, data_dir, start=None, horizon: int = 7):
+def usage_forecast(spark: SparkSession, data_dir: str, start=None, horizon: int = 7) -> DataFrame:
     usage = _usage(spark, data_dir)
     first, last = usage.agg(F.min("usage_date"), F.max("usage_date")).first()
     return U.usage_forecast(usage, start or first, last, horizon)
 
 
-def sku_cost_mix(spark, data_dir):
+def sku_cost_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.sku_cost_mix(_usage(spark, data_dir))
 
 
-def usage_tag_backfill(spark, data_dir):
+def usage_tag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = inv.clusters(inv.documents(tables.inventory_exports(spark, data_dir)))
     return U.tag_backfill(_usage(spark, data_dir), clusters)
 
 
-def all_purpose_cluster_cost(spark, data_dir):
+def all_purpose_cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = inv.clusters(inv.documents(tables.inventory_exports(spark, data_dir)))
     return U.all_purpose_cost(_usage(spark, data_dir), clusters)
 
 
 # ---- job runs -----------------------------------------------------------------------------
 
-def _runs(spark, data_dir):
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.job_runs(spark, data_dir)
 
 
-def job_failures(spark, data_dir, as_of=None, days: int = 7):
+def job_failures(spark: SparkSession, data_dir: str, as_of=None, days: int = 7) -> DataFrame:
     runs = _runs(spark, data_dir)
     return J.job_failures(runs, as_of or runs_end_instant(runs), days)
 
 
-def failure_patterns(spark, data_dir, as_of=None, days: int = 7):
+def failure_patterns(spark: SparkSession, data_dir: str, as_of=None, days: int = 7) -> DataFrame:
     runs = _runs(spark, data_dir)
     return J.failure_patterns(runs, as_of or runs_end_instant(runs), days)
 
 
-def wasted_compute(spark, data_dir, as_of=None, days: int = 7):
+def wasted_compute(spark: SparkSession, data_dir: str, as_of=None, days: int = 7) -> DataFrame:
     runs = _runs(spark, data_dir)
     as_of = as_of or runs_end_instant(runs)
     failures = (J.lookback_runs(runs, as_of, days).filter(F.col("result_state").isin(*J.UNSUCCESSFUL))
@@ -195,37 +200,37 @@ def wasted_compute(spark, data_dir, as_of=None, days: int = 7):
     return J.wasted_compute(failures, sizes)
 
 
-def job_reliability_scorecard(spark, data_dir):
+def job_reliability_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.reliability_scorecard(_runs(spark, data_dir))
 
 
-def approx_job_duration_percentiles(spark, data_dir):
+def approx_job_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.approx_duration_percentiles(_runs(spark, data_dir))
 
 
-def error_signatures(spark, data_dir):
+def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.error_signatures(_runs(spark, data_dir))
 
 
-def run_concurrency_peak(spark, data_dir):
+def run_concurrency_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.concurrency_peak(_runs(spark, data_dir))
 
 
-def failure_streaks(spark, data_dir):
+def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.failure_streaks(_runs(spark, data_dir))
 
 
-def job_cost_reliability(spark, data_dir):
+def job_cost_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.job_cost_reliability(_usage(spark, data_dir), _runs(spark, data_dir))
 
 
-def run_duration_outliers(spark, data_dir):
+def run_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.duration_outliers(_runs(spark, data_dir))
 
 
 # ---- models ---------------------------------------------------------------------------------
 
-def job_failure_model(spark, data_dir, split=None, holdout_days: int = 15):
+def job_failure_model(spark: SparkSession, data_dir: str, split=None, holdout_days: int = 15) -> DataFrame:
     """Failure risk of each finished run in the last ``holdout_days`` days, learned from the runs before."""
     runs = _runs(spark, data_dir)
     split = split or runs_end_instant(runs) - dt.timedelta(days=holdout_days)
@@ -233,6 +238,6 @@ def job_failure_model(spark, data_dir, split=None, holdout_days: int = 15):
     return failure_model(runs, clusters, split)
 
 
-def cluster_usage_segments(spark, data_dir, k: int = 4):
+def cluster_usage_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     clusters = inv.clusters(inv.documents(tables.inventory_exports(spark, data_dir)))
     return usage_segments(_usage(spark, data_dir), clusters, k)
