@@ -31,9 +31,10 @@ def json_kind(v: Column) -> Column:
     )
 
 
-def as_double(v: Column) -> Column:
-    """The number held by ``v`` as a double; NULL for any other kind."""
-    return F.when(json_kind(v) == "number", F.try_variant_get(v, "$", "double"))
+def as_double(v: Column, kind: Column | None = None) -> Column:
+    """The number held by ``v`` as a double; NULL for any other kind (``kind`` may be given precomputed)."""
+    kind = json_kind(v) if kind is None else kind
+    return F.when(kind == "number", F.try_variant_get(v, "$", "double"))
 
 
 def as_text(v: Column) -> Column:
@@ -42,9 +43,9 @@ def as_text(v: Column) -> Column:
     return F.when(kind.isin("string", "number", "boolean"), F.try_variant_get(v, "$", "string"))
 
 
-def is_empty(v: Column) -> Column:
-    """Python-style falsiness: absent, null, {}, [], '', 0 or false."""
-    kind = json_kind(v)
+def is_empty(v: Column, kind: Column | None = None) -> Column:
+    """Python-style falsiness: absent, null, {}, [], '', 0 or false (``kind`` may be given precomputed)."""
+    kind = json_kind(v) if kind is None else kind
     text = F.to_json(v)
     return (
         kind.isin("absent", "null")

@@ -97,40 +97,42 @@ def workspace_state(workspaces: DataFrame, docs: DataFrame, settings: AuditSetti
     })
 
     # auto-termination: the rule must be an object (absent counts as {}), its maxValue a number or null
-    auto_rule = vget(F.col("_def"), _key_path("autotermination_minutes"))
-    auto_max = vget(F.col("_def"), _key_path("autotermination_minutes", "maxValue"))
+    # Every policy value the checks read is extracted once as a named column, so each
+    # type test refers to a column instead of repeating the path lookup.
+    values = {"_auto_rule": _key_path("autotermination_minutes"),
+              "_auto_max": _key_path("autotermination_minutes", "maxValue")}
+    for i, key in enumerate(settings.worker_rules):
+        values[f"_worker{i}"] = _key_path(key)
+        values[f"_worker{i}_max"] = _key_path(key, "maxValue")
+    for t in settings.required_tags:
+        values[f"_tag_{t}"] = _key_path(f"custom_tags.{t}")
+    state = state.withColumns({name: vget(F.col("_def"), path) for name, path in values.items()})
+    state = state.withColumns({f"{name}_kind": json_kind(F.col(name)) for name in values})
+
     state = state.withColumns({
-        "_auto_rule_kind": json_kind(auto_rule),
-        "_auto_max_kind": json_kind(auto_max),
-        "auto_max_value": as_double(auto_max),
-        "_auto_rule_text": F.to_json(auto_rule),
-    })
-    state = state.withColumn(
-        "auto_error",
-        F.col("definition_is_object") & (
+        "auto_max_value": as_double(F.col("_auto_max"), F.col("_auto_max_kind")),
+        "_auto_rule_text": F.to_json(F.col("_auto_rule")),
+        "auto_error": F.col("definition_is_object") & (
             ~F.col("_auto_rule_kind").isin("absent", "object")
-            | ~F.col("_auto_max_kind").isin("absent", "null", "number")))
+            | ~F.col("_auto_max_kind").isin("absent", "null", "number")),
+    })
 
     # worker caps: collect maxValue from each worker rule that is an object holding the key
-    collected = []
-    for key in settings.worker_rules:
-        rule_kind = json_kind(vget(F.col("_def"), _key_path(key)))
-        max_v = vget(F.col("_def"), _key_path(key, "maxValue"))
-        kind = json_kind(max_v)
-        collected.append(F.when((rule_kind == "object") & (kind != "absent"),
-                                F.struct(kind.alias("kind"), as_double(max_v).alias("value"))))
+    collected = [
+        F.when((F.col(f"_worker{i}_kind") == "object") & (F.col(f"_worker{i}_max_kind") != "absent"),
+               F.struct(F.col(f"_worker{i}_max_kind").alias("kind"),
+                        as_double(F.col(f"_worker{i}_max"), F.col(f"_worker{i}_max_kind")).alias("value")))
+        for i in range(len(settings.worker_rules))]
     state = state.withColumn("_workers", F.array_compact(F.array(*collected)))
     state = state.withColumns({
         "worker_error": F.col("definition_is_object") & F.exists("_workers", lambda x: x["kind"] != "number"),
         "max_values": F.transform("_workers", lambda x: x["value"]),
         "_worker_sections": F.to_json(F.array(*[
-            F.coalesce(F.to_json(vget(F.col("_def"), _key_path(k))), F.lit("{}")) for k in settings.worker_rules])),
+            F.coalesce(F.to_json(F.col(f"_worker{i}")), F.lit("{}")) for i in range(len(settings.worker_rules))])),
+        "missing_tags": F.array_compact(F.array(*[
+            F.when(is_empty(F.col(f"_tag_{t}"), F.col(f"_tag_{t}_kind")), F.lit(t)) for t in settings.required_tags])),
     })
 
-    missing = [F.when(is_empty(vget(F.col("_def"), _key_path(f"custom_tags.{t}"))), F.lit(t))
-               for t in settings.required_tags]
-    state = state.withColumn("missing_tags", F.array_compact(F.array(*missing)))
-
     state = state.withColumns({
         "cluster_count": F.col("_n_clusters").cast("long"),
         "offending_clusters": F.col("_offender_ids"),
