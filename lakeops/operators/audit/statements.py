@@ -303,3 +303,23 @@ SELECT v.workspace_id, v.attribute, count(DISTINCT u.cluster_id) AS clusters, co
 FROM u JOIN v ON u.workspace_id = v.workspace_id AND u.cluster_id = v.cluster_id
 GROUP BY v.workspace_id, v.attribute
 """
+
+POLICY_DEFAULT_DRIFT_SQL = f"""
+WITH rules AS ({POLICY_RULES_SQL}), clusters AS ({INVENTORY_CLUSTERS_SQL}),
+pairs AS (
+  SELECT c.workspace_id, c.position, c.cluster_id, r.attribute, r.default_value,
+         CASE r.attribute
+           WHEN 'num_workers' THEN CAST(c.num_workers AS VARCHAR)
+           WHEN 'autoscale.min_workers' THEN CAST(c.autoscale_min AS VARCHAR)
+           WHEN 'autoscale.max_workers' THEN CAST(c.autoscale_max AS VARCHAR)
+           WHEN 'autotermination_minutes' THEN CAST(c.autotermination_minutes AS VARCHAR)
+           WHEN 'node_type_id' THEN c.node_type_id
+           WHEN 'driver_node_type_id' THEN c.driver_node_type_id
+           ELSE CASE WHEN starts_with(r.attribute, 'custom_tags.') THEN c.custom_tags[substr(r.attribute, 13)] END
+         END AS actual
+  FROM clusters c JOIN rules r USING (workspace_id)
+  WHERE r.default_value IS NOT NULL
+)
+SELECT workspace_id, position, cluster_id, attribute, default_value, actual FROM pairs
+WHERE actual IS NOT NULL AND actual <> default_value
+"""

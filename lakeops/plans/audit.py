@@ -187,3 +187,9 @@ def noncompliant_cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_freshness(spark: SparkSession, data_dir: str, max_lag_hours: float = 24.0) -> DataFrame:
     return inv.freshness(tables.workspaces(spark, data_dir), tables.inventory_exports(spark, data_dir),
                          max_lag_hours)
+
+
+def policy_default_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters whose settings differ from the defaults of their workspace's baseline policy."""
+    a = _audit(spark, data_dir)
+    return RU.default_drift(inv.clusters(a.documents), RU.policy_rules(RU.target_definitions(a.state)))

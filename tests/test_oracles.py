@@ -110,6 +110,7 @@ AUDIT_CASES = {
     "policy_rules": (A.policy_rules, AS.POLICY_RULES_SQL),
     "cluster_rule_violations": (A.cluster_rule_violations, AS.CLUSTER_RULE_VIOLATIONS_SQL),
     "noncompliant_cluster_cost": (A.noncompliant_cluster_cost, AS.NONCOMPLIANT_CLUSTER_COST_SQL),
+    "policy_default_drift": (A.policy_default_drift, AS.POLICY_DEFAULT_DRIFT_SQL),
 }
 
 
