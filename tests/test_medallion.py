@@ -136,3 +136,18 @@ def test_strict_source_rejects_missing_required_field(spark):
     assert P.event_source(spark, src).count() == 1
     with pytest.raises(Exception):
         P.event_source(spark, src, strict=True).collect()
+
+
+def test_quality_metrics_trend(spark, sf_tiny):
+    trend = P.quality_metrics_trend(spark, sf_tiny, runs=3).collect()
+    assert len(trend) == 18
+    by_metric = {}
+    for r in trend:
+        by_metric.setdefault((r["layer"], r["metric"]), []).append(r)
+    raw_rows = spark.read.parquet(f"{sf_tiny}/raw_events.parquet").count()
+    for (layer, metric), rows in by_metric.items():
+        rows.sort(key=lambda r: r["run_id"])
+        assert rows[0]["previous_value"] is None
+        for prev, cur in zip(rows, rows[1:]):
+            assert cur["previous_value"] == prev["value"] and cur["change"] == cur["value"] - prev["value"]
+    assert by_metric[("bronze", "row_count")][-1]["value"] == raw_rows
