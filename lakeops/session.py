@@ -40,9 +40,13 @@ def shared_dir(spark: SparkSession) -> str:
     folder is unsafe once executors live on other hosts.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
+        # Named by the cluster but not yet applied to this context: apply it so checkpoint() works.
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running lakeops jobs")
     folder = tempfile.mkdtemp(prefix="lakeops-")
