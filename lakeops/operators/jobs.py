@@ -281,7 +281,7 @@ ORDER BY start_time DESC
 """
 
 FAILURE_PATTERNS_SQL = """
-SELECT job_name, count(*) AS failure_count, count(DISTINCT CAST(start_time AS DATE)) AS days_with_failures
+SELECT job_name, count(*) AS failure_count, count(DISTINCT CAST(timezone('UTC', start_time) AS DATE)) AS days_with_failures
 FROM job_runs
 WHERE start_time >= TIMESTAMPTZ '2024-11-01 00:00:00+00' - INTERVAL 7 DAY AND result_state = 'FAILED'
 GROUP BY job_name ORDER BY failure_count DESC
