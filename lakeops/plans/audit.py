@@ -168,7 +168,19 @@ def fleet_compliance_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compliance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.drift(_audit(spark, data_dir, "previous").findings, _audit(spark, data_dir, "latest").findings)
+    """Checks whose outcome changed between each workspace's previous and latest inventory.
+
+    Only workspaces holding an older snapshot of some document can differ,
+    so both audits run over those workspaces alone; the others would give
+    identical findings twice.
+    """
+    exports = tables.inventory_exports(spark, data_dir)
+    changed = (exports.groupBy("workspace_id", "kind").agg(F.countDistinct("exported_at").alias("_n"))
+               .filter(F.col("_n") > 1).select("workspace_id").distinct())
+    workspaces = tables.workspaces(spark, data_dir).join(changed, "workspace_id", "left_semi")
+    exports = exports.join(changed, "workspace_id", "left_semi")
+    return R.drift(audit(workspaces, exports, which="previous").findings,
+                   audit(workspaces, exports, which="latest").findings)
 
 
 def cluster_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:

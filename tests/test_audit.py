@@ -239,3 +239,9 @@ def test_extra_check_joins_the_findings(spark):
     ex = spark.createDataFrame(workspace_docs(1), INVENTORY_EXPORTS_SCHEMA)
     a = A.audit(ws, ex, extra_checks=[region_check])
     assert findings_of(a, 1)["region_pinned"] == "OK" and len(findings_of(a, 1)) == 8
+
+
+def test_drift_restricted_to_changed_workspaces_is_exact(spark, sf_small):
+    restricted = {tuple(r) for r in A.compliance_drift(spark, sf_small).collect()}
+    full = R.drift(A._audit(spark, sf_small, "previous").findings, A._audit(spark, sf_small, "latest").findings)
+    assert restricted == {tuple(r) for r in full.collect()}
