@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm import decontamination, line_dedup, packing, secrets, simhash, toxicity
+from lakeops.llm import (decontamination, line_dedup, neighbours, packing, passages, quality, repeats, secrets, simhash,
+                         toxicity)
 from lakeops.sources.tables import table_path
 
 
@@ -76,3 +77,31 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest id in its group of near-duplicates."""
     found = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle=3, distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the strings of 200 bytes that also start elsewhere."""
+    found = repeats.without_repeats(read(spark, data_dir, "documents"), least=200)
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return found.select("doc_id", F.col("n_bytes").cast("long").alias("n_bytes"), length.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, and whether it is worth keeping.
+
+    A document's source is its site; the language editions of a source are the sections of the site.
+    """
+    docs = read(spark, data_dir, "documents")
+    found = quality.quality_of(docs, quality.train_on(docs, read(spark, data_dir, "labels")))
+    return found.withColumn("keep", F.col("quality") >= 0.5)
+
+
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares, at least by four fifths, with an earlier place."""
+    return passages.shared_passages(read(spark, data_dir, "documents"), words=50, similarity=0.8)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest(read(spark, data_dir, "embeddings"), every=20, k=20)
