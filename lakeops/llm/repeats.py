@@ -81,7 +81,8 @@ def find_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> DataF
     """Occurrences of repeats of at least ``least`` UTF-8 bytes: doc_id, body, start, length, repeat.
 
     ``body`` is the hash of the row's text, so rows that share an id but not a text stay apart; null texts
-    have no repeats. ``repeat`` numbers the group. Strings longer than what surrounds one anchor come as
+    have no repeats. ``repeat`` numbers the group. An occurrence inside longer repeats isn't listed again, so
+    text of one short period stays small. Strings longer than what surrounds one anchor come as
     overlapping repeats.
     """
     margin = least - GRAM
@@ -118,9 +119,12 @@ def find_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> DataF
 
         def close() -> None:
             if len(held) > 1:
+                reach = [(0, 0)] * len(held)
                 for left, right, members in maximal_repeats([r[4] for r in held], [r[5] for r in held], least):
-                    out.extend((held[m][1], held[m][2], held[m][3] - left, left + right, held[0][0] ^ (left << 10) ^ right)
-                               for m in members)
+                    for m in members:
+                        if left > reach[m][0] or right > reach[m][1]:
+                            reach[m] = (max(left, reach[m][0]), max(right, reach[m][1]))
+                            out.append((*held[m][1:3], held[m][3] - left, left + right, held[0][0] ^ (left << 10) ^ right))
             held.clear()
 
         def batch() -> pa.RecordBatch:
