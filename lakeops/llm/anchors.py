@@ -8,6 +8,9 @@ longer meet when anchors are grouped by hash, though only one in about half a sp
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK = 1 << 20
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -51,6 +54,17 @@ def anchors(raw: bytes, size: int, span: int) -> tuple[np.ndarray, np.ndarray]:
     return at, np.concatenate(found)[first]
 
 
+def with_anchors(rows: DataFrame, size: int, span: int) -> DataFrame:
+    """doc_id, body, ``h`` and ``at`` (hash and byte position) of every anchor of ``rows`` (doc_id, body, text)."""
+    @F.pandas_udf("struct<h:array<bigint>,at:array<int>>")
+    def find(texts: pd.Series) -> pd.DataFrame:
+        found = [anchors((t or "").encode("utf-8", "replace"), size, span) for t in texts]
+        return pd.DataFrame({"h": [h for _, h in found], "at": [at.astype(np.int32) for at, _ in found]})
+
+    return rows.select("doc_id", "body", find("text").alias("f")) \
+        .select("doc_id", "body", F.explode(F.arrays_zip("f.h", "f.at")).alias("m")).select("doc_id", "body", "m.h", "m.at")
+
+
 def common(a: bytes, b: bytes) -> int:
     """Length of the common prefix."""
     n = min(len(a), len(b))

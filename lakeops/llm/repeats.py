@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeops.llm.anchors import anchors, common, gram_hashes
+from lakeops.llm.anchors import common, gram_hashes, with_anchors
 from lakeops.llm.rows import keyed, same_row
+from lakeops.session import shared_dir
 
 GRAM = 64
 #: An anchor with more occurrences is not gathered in one task; its windows are counted by hash instead.
@@ -87,18 +88,14 @@ def find_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> DataF
     """
     margin = least - GRAM
 
-    @F.pandas_udf("array<struct<h:bigint,at:int>>")
-    def find(texts: pd.Series) -> pd.Series:
-        found = (anchors((t or "").encode("utf-8", "replace"), GRAM, least) for t in texts)
-        return pd.Series([[{"h": h, "at": a} for a, h in zip(at.tolist(), hs.tolist())] for at, hs in found])
-
-    @F.pandas_udf("array<struct<h:bigint,at:int,before:binary,after:binary>>")
-    def surroundings(texts: pd.Series, marks: pd.Series) -> pd.Series:
-        def around(t: str, own: list[dict]) -> list[dict]:
-            raw = t.encode("utf-8", "replace")
-            return [{"h": m["h"], "at": m["at"], "before": raw[max(0, m["at"] - margin):m["at"]][::-1],
-                     "after": raw[m["at"]:m["at"] + least]} for m in own if not m["hot"]]
-        return pd.Series([around(t, own) for t, own in zip(texts, marks)])
+    @F.pandas_udf("struct<h:array<bigint>,at:array<int>,before:array<binary>,after:array<binary>>")
+    def surroundings(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
+        out = []
+        for t, own in zip(texts, marks):
+            raw, own = t.encode("utf-8", "replace"), [(m["h"], m["at"]) for m in own if not m["hot"]]
+            out.append(([h for h, _ in own], [at for _, at in own], [raw[max(0, at - margin):at][::-1] for _, at in own],
+                        [raw[at:at + least] for _, at in own]))
+        return pd.DataFrame(out, columns=["h", "at", "before", "after"])
 
     @F.pandas_udf("array<struct<k1:bigint,k2:bigint,start:int>>")
     def windows(texts: pd.Series, marks: pd.Series) -> pd.Series:
@@ -144,12 +141,14 @@ def find_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> DataF
         if out:
             yield batch()
 
+    shared_dir(docs.sparkSession)
     docs = keyed(docs, text)
-    marks = docs.select("doc_id", "body", F.explode(find("text")).alias("m")).select("doc_id", "body", "m.h", "m.at")
+    marks = with_anchors(docs, GRAM, least)
     counts = marks.groupBy("h").count().filter("count > 1").select("h", (F.col("count") > GATHERED).alias("hot"))
-    own = marks.join(counts, "h").groupBy("doc_id", "body").agg(F.collect_set(F.struct("h", "at", "hot")).alias("marks"))
+    own = marks.join(counts, "h").groupBy("doc_id", "body").agg(F.collect_set(F.struct("h", "at", "hot")).alias("marks")).checkpoint()
     marked = same_row(docs, own, "inner")
-    gathered = marked.select("doc_id", "body", F.explode(surroundings("text", "marks")).alias("a")) \
+    gathered = marked.select("doc_id", "body", surroundings("text", "marks").alias("s")) \
+        .select("doc_id", "body", F.explode(F.arrays_zip("s.h", "s.at", "s.before", "s.after")).alias("a")) \
         .select("a.h", "doc_id", "body", "a.at", "a.before", "a.after") \
         .repartition("h").sortWithinPartitions("h").mapInArrow(scan, OCCURRENCES)
     hot = marked.filter(F.exists("marks", lambda m: m["hot"])) \
