@@ -23,7 +23,7 @@ from lakeops.session import shared_dir
 
 GRAM = 64
 #: An anchor with more occurrences is not gathered in one task; its windows are counted by hash instead.
-GATHERED = 2000
+GATHERED = 50_000
 
 OCCURRENCES = "doc_id bigint, body bigint, start int, length int, repeat bigint"
 
@@ -60,22 +60,16 @@ def maximal_repeats(before: list[bytes], after: list[bytes], least: int) -> Iter
                 yield left, right, members
 
 
-def window_keys(raw: bytes, start: int, end: int, least: int) -> list[np.ndarray]:
-    """Two 64-bit hashes of every window of ``least`` bytes that starts in start..end-1."""
-    b = np.frombuffer(raw, dtype=np.uint8, count=end - start + least - 1, offset=start)
-    keys = []
-    for seed in (3, 5):
-        h, total, at, size = gram_hashes(b, 1, seed), np.zeros(end - start, dtype=np.uint64), 0, 1
-        parts = {1: h}
-        while 2 * size <= least:
-            size *= 2
-            parts[size] = gram_hashes(b, size, seed)
-        while at < least:
-            size = 1 << ((least - at).bit_length() - 1)
-            total = (total ^ (total >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + parts[size][at:at + end - start]
-            at += size
-        keys.append(total.view(np.int64))
-    return keys
+def window_keys(raw: bytes, least: int, seed: int) -> np.ndarray:
+    """64-bit hash of every window of ``least`` bytes, put together from hashes of shorter grams."""
+    b = np.frombuffer(raw, dtype=np.uint8)
+    total, at = np.zeros(len(b) - least + 1, dtype=np.uint64), 0
+    while at < least:
+        size = 1 << ((least - at).bit_length() - 1)
+        total = (total ^ (total >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) \
+            + gram_hashes(b, size, seed)[at:at + len(total)]
+        at += size
+    return total.view(np.int64)
 
 
 def find_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> DataFrame:
@@ -97,17 +91,17 @@ def find_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> DataF
                         [raw[at:at + least] for _, at in own]))
         return pd.DataFrame(out, columns=["h", "at", "before", "after"])
 
-    @F.pandas_udf("array<struct<k1:bigint,k2:bigint,start:int>>")
-    def windows(texts: pd.Series, marks: pd.Series) -> pd.Series:
-        def hot(t: str, own: list[dict]) -> list[dict]:
-            raw, out = t.encode("utf-8", "replace"), {}
+    @F.pandas_udf("struct<k1:array<bigint>,k2:array<bigint>,start:array<int>>")
+    def windows(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
+        out = []
+        for t, own in zip(texts, marks):
+            raw = t.encode("utf-8", "replace")
+            near = np.zeros(len(raw) - least + 1, dtype=bool)
             for m in own:
                 if m["hot"]:
-                    lo, hi = max(0, m["at"] - margin), min(m["at"], len(raw) - least) + 1
-                    k1, k2 = window_keys(raw, lo, hi, least)
-                    out |= {s: (a, b) for s, a, b in zip(range(lo, hi), k1.tolist(), k2.tolist())}
-            return [{"k1": a, "k2": b, "start": s} for s, (a, b) in out.items()]
-        return pd.Series([hot(t, own) for t, own in zip(texts, marks)])
+                    near[max(0, m["at"] - margin):m["at"] + 1] = True
+            out.append((*(window_keys(raw, least, seed)[near] for seed in (3, 5)), np.flatnonzero(near).astype(np.int32)))
+        return pd.DataFrame(out, columns=["k1", "k2", "start"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in OCCURRENCES.split(", ")]
@@ -115,13 +109,26 @@ def find_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> DataF
         out: list[tuple] = []
 
         def close() -> None:
-            if len(held) > 1:
-                reach = [(0, 0)] * len(held)
-                for left, right, members in maximal_repeats([r[4] for r in held], [r[5] for r in held], least):
+            alike: dict[tuple[bytes, bytes], list[tuple]] = {}
+            for row in held:
+                alike.setdefault(row[4:], []).append(row[1:4])
+            reach = dict.fromkeys(alike, (0, 0))
+
+            def add(left: int, right: int, surroundings: tuple[bytes, bytes]) -> None:
+                was = reach[surroundings]
+                if left > was[0] or right > was[1]:
+                    reach[surroundings] = (max(left, was[0]), max(right, was[1]))
+                    repeat = held[0][0] ^ (left << 10) ^ right
+                    out.extend((doc, body, at - left, left + right, repeat) for doc, body, at in alike[surroundings])
+
+            for surroundings, places in alike.items():
+                if len(places) > 1 and sum(map(len, surroundings)) >= least:
+                    add(*map(len, surroundings), surroundings)
+            if len(alike) > 1:
+                different = list(alike)
+                for left, right, members in maximal_repeats(*map(list, zip(*different)), least):
                     for m in members:
-                        if left > reach[m][0] or right > reach[m][1]:
-                            reach[m] = (max(left, reach[m][0]), max(right, reach[m][1]))
-                            out.append((*held[m][1:3], held[m][3] - left, left + right, held[0][0] ^ (left << 10) ^ right))
+                        add(left, right, different[m])
             held.clear()
 
         def batch() -> pa.RecordBatch:
@@ -152,7 +159,8 @@ def find_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> DataF
         .select("a.h", "doc_id", "body", "a.at", "a.before", "a.after") \
         .repartition("h").sortWithinPartitions("h").mapInArrow(scan, OCCURRENCES)
     hot = marked.filter(F.exists("marks", lambda m: m["hot"])) \
-        .select("doc_id", "body", F.explode(windows("text", "marks")).alias("w")) \
+        .select("doc_id", "body", windows("text", "marks").alias("s")) \
+        .select("doc_id", "body", F.explode(F.arrays_zip("s.k1", "s.k2", "s.start")).alias("w")) \
         .select("doc_id", "body", "w.k1", "w.k2", "w.start")
     again = hot.groupBy("k1", "k2").count().filter("count > 1").select("k1", "k2")
     return gathered.unionByName(hot.join(again, ["k1", "k2"]).select(
