@@ -17,6 +17,15 @@ def vget(v: Column, path: str) -> Column:
     return F.try_variant_get(v, _lit_path(path), "variant")
 
 
+def whole_json(text: Column) -> Column:
+    """``text`` as a VARIANT; NULL unless it is one JSON value with nothing behind it.
+
+    The parser ignores what follows a value, so the text is read as the first of two list items.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.when(vget(listed, "$[1]").isNotNull() & vget(listed, "$[2]").isNull(), vget(listed, "$[0]"))
+
+
 def json_kind(v: Column) -> Column:
     """'absent', 'null', 'number', 'string', 'boolean', 'object' or 'array'."""
     schema = F.schema_of_variant(v)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Money and DBU quantities carry at most six decimals; summing them as
 # decimals keeps totals exact and independent of partitioning and order.
 EXACT = "decimal(18,6)"
+# Totals of such sums may be far larger than any single value.
+EXACT_TOTAL = "decimal(38,6)"
 
 
 def exact_sum(c) -> Column:
@@ -16,6 +18,12 @@ def exact_sum(c) -> Column:
     return F.sum(col.cast(EXACT)).cast("double")
 
 
+def exact_total_sum(c) -> Column:
+    """Exact sum of totals made by :func:`exact_sum`, as a double."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.cast(EXACT_TOTAL)).cast("double")
+
+
 def exact_sum_decimal(c) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.sum(col.cast(EXACT))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time accepted for event times: date, 'T' or a space, time with
 # optional fraction, then an optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def _col(c) -> Column:
@@ -23,7 +23,7 @@ def iso_instant(ts) -> Column:
     text = _col(ts)
     shaped = text.rlike(ISO_INSTANT_PATTERN)
     # A zone-less value is pinned to UTC so the session zone never matters.
-    with_zone = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    with_zone = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(shaped, with_zone.try_cast("timestamp_ltz"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeops.functions.jsontypes import as_double, is_empty, json_kind, vget
+from lakeops.functions.jsontypes import as_double, is_empty, json_kind, vget, whole_json
 from lakeops.sources import inventory as inv
 
 
@@ -89,7 +89,7 @@ def workspace_state(workspaces: DataFrame, docs: DataFrame, settings: AuditSetti
         "has_target": F.col("_target").isNotNull(),
         "policy_id": F.col("_target.policy_id"),
         "definition": definition_text,
-        "_def": F.try_parse_json(F.coalesce(definition_text, F.lit("{}"))),
+        "_def": whole_json(F.coalesce(definition_text, F.lit("{}"))),
     })
     state = state.withColumns({
         "definition_is_json": F.col("_def").isNotNull(),

@@ -104,14 +104,12 @@ def nearest_rank(df: DataFrame, key: str, value: str, quantiles: dict[str, float
     """Exact nearest-rank percentiles of ``value`` per ``key``: the value at rank ceil(q x n).
 
     A key may hold a large share of all rows, so its values are not ranked
-    in one task: rows are range-partitioned on (key, value), which splits a
-    hot key across partitions by value; each partition ranks its own slice,
-    and a small table of slice sizes turns local ranks into global ones.
+    in one task: they are cut into slices by whole value, each slice is ranked
+    on its own, and a small table of slice sizes turns local ranks into global ones.
     NULL values are left out of both rank and count.
     """
     present = df.filter(F.col(value).isNotNull()).select(key, value)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = present.repartitionByRange(parts, key, value).withColumn("_slice", F.spark_partition_id())
+    sliced = present.withColumn("_slice", F.floor(value))
     local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice", key).orderBy(value)))
     sizes = local.groupBy("_slice", key).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -195,16 +193,13 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
     """Per job: the longest run of consecutive FAILED finished runs and the streak ending at the last run.
 
     A job may hold a large share of all runs, so its timeline is not scanned
-    in one task: runs are range-partitioned on (job, start, run id), each
-    partition summarises its slice (length, leading and trailing failures,
-    longest streak inside, all failed), and the slices of a job - at most one
-    per partition - are folded in order with ``aggregate``.
+    in one task: each UTC day of a job is summarised (length, leading and
+    trailing failures, longest streak inside, all failed), and the days of a
+    job are folded in order with ``aggregate``.
     """
     done = finished(current_runs(runs)).select("job_id", "run_id", "start_time",
                                                (F.col("result_state") == "FAILED").alias("failed"))
-    parts = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (done.repartitionByRange(parts, "job_id", "start_time", "run_id")
-              .withColumn("_slice", F.spark_partition_id()))
+    sliced = done.withColumn("_slice", utc_date("start_time"))
     order = Window.partitionBy("_slice", "job_id").orderBy("start_time", "run_id")
     by_outcome = Window.partitionBy("_slice", "job_id", "failed").orderBy("start_time", "run_id")
     seq = sliced.withColumns({"_n": F.row_number().over(order), "_k": F.row_number().over(by_outcome)})

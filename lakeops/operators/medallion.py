@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeops.functions.rates import exact_sum
+from lakeops.functions.rates import exact_sum, exact_total_sum
 from lakeops.functions.timeparse import iso_instant, written_date
 
 EVENT_COLUMNS = ["id", "user_id", "event_type", "amount", "ts"]
@@ -90,7 +90,7 @@ def daily_revenue(gold: DataFrame) -> DataFrame:
         gold.groupBy("event_date", "event_type")
         .agg(
             F.sum("event_count").alias("total_events"),
-            exact_sum("total_amount").alias("total_amount"),
+            exact_total_sum("total_amount").alias("total_amount"),
             F.sum("unique_users").alias("unique_users"),
         )
         .orderBy(F.col("event_date").asc_nulls_first(), F.col("event_type").asc_nulls_first())
@@ -99,12 +99,11 @@ def daily_revenue(gold: DataFrame) -> DataFrame:
 
 def refund_ratio(gold: DataFrame) -> DataFrame:
     """Per event date: refund total (exact type 'refund'), net total and their ratio to 4 places."""
-    refund = F.sum(F.when(F.col("event_type") == "refund", F.col("total_amount").cast("decimal(18,6)"))
-                   .otherwise(F.lit(0).cast("decimal(18,6)")))
-    net = F.sum(F.col("total_amount").cast("decimal(18,6)"))
+    refund = exact_total_sum(F.when(F.col("event_type") == "refund", F.col("total_amount")).otherwise(0.0))
+    net = exact_total_sum("total_amount")
     return (
         gold.groupBy("event_date")
-        .agg(refund.cast("double").alias("refund_amount"), net.cast("double").alias("net_amount"))
+        .agg(refund.alias("refund_amount"), net.alias("net_amount"))
         .withColumn("refund_ratio", F.round(F.col("refund_amount") / F.nullif(F.col("net_amount"), F.lit(0.0)), 4))
         .orderBy(F.col("event_date").asc_nulls_first())
     )

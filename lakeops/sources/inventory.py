@@ -84,9 +84,14 @@ def snapshot(exports: DataFrame, which: str = "latest") -> DataFrame:
 
 
 def documents(exports: DataFrame, which: str = "latest") -> DataFrame:
-    """Chosen documents with ``top`` (top-level keys to raw JSON text) and ``usable``."""
+    """Chosen documents with ``top`` (top-level keys to raw JSON text) and ``usable``.
+
+    The parser stops after one value, so the text is read as the first of two list
+    items; text behind the document then breaks the list.
+    """
     docs = snapshot(exports, which)
-    top = F.from_json("body", T.MapType(T.StringType(), T.StringType()))
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit(",{}]")), T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    top = F.when(F.size(listed) == 2, listed[0])
     return docs.withColumn("top", top).withColumn("usable", F.col("top").isNotNull())
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeops.operators import jobs as J
@@ -129,3 +131,35 @@ def test_prior_outcomes_count_only_earlier_completions(spark):
         assert got[run_id]["job_id_prior_fails"] == sum(f for _, f in known)
         last = max(known)[1] if known else None
         assert got[run_id]["job_id_last_failed"] == (-1 if last is None else int(last))
+
+
+@pytest.mark.parametrize("parts, reuse", [(16, "true"), (64, "false")])
+def test_ordered_jobs_do_not_depend_on_partitioning(spark, parts, reuse):
+    """Streaks and percentiles against a sequential scan, and every run scored once, on the largest table."""
+    from lakeops.operators.models import prior_outcomes
+    from lakeops.sources.tables import job_runs
+    was = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",)}
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        runs = job_runs(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+        done = J.finished(J.current_runs(runs))
+        rows = done.select("job_id", "run_id", "start_time", "end_time", "result_state").toPandas()
+        want = {}
+        for job, own in rows.sort_values(["start_time", "run_id"]).groupby("job_id"):
+            longest = current = 0
+            for state in own["result_state"]:
+                current = current + 1 if state == "FAILED" else 0
+                longest = max(longest, current)
+            want[job] = (longest, current)
+        assert {r[0]: (r[1], r[2]) for r in J.failure_streaks(runs).collect()} == want
+        minutes = done.filter("end_time is not null").select("job_id", J.duration_minutes("start_time", "end_time").alias("m")).toPandas()
+        medians = {job: sorted(own["m"])[(len(own) + 1) // 2 - 1] for job, own in minutes.groupby("job_id")}
+        got = {r["job_id"]: r["p50_minutes"] for r in J.reliability_scorecard(runs).collect() if r["p50_minutes"] is not None}
+        assert got == medians
+        priors = prior_outcomes(done.withColumn("_failed", F.col("result_state") == "FAILED"), "job_id")
+        assert priors.count() == priors.select("run_id").distinct().count() == len(rows)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+        for k, v in was.items():
+            spark.conf.set(k, v)

@@ -15,13 +15,14 @@ from tests.conftest import assert_same_rows, duck_over
 
 T0 = dt.datetime(2024, 10, 1, 12, 0, tzinfo=dt.timezone.utc)
 
-# Five made-up events on one day, with two identical purchases under different ids.
+# Made-up events of a small shop: three purchases (200.0), two refunds (-50.0) and a page view.
 SEED = [
-    (1, "u1", "purchase", 42.5, "2024-10-01T12:00:00Z", T0),
-    (2, "u2", "purchase", 13.0, "2024-10-01T12:05:00Z", T0),
-    (3, "u1", "refund", -5.0, "2024-10-01T12:10:00Z", T0),
-    (4, "u3", "purchase", 7.5, "2024-10-01T12:20:00Z", T0),
-    (5, "u3", "purchase", 7.5, "2024-10-01T12:20:00Z", T0),
+    (11, "ada", "purchase", 120.0, "2024-10-03T08:15:00Z", T0),
+    (12, "ada", "refund", -30.0, "2024-10-03T09:40:30Z", T0),
+    (13, "ben", "purchase", 60.0, "2024-10-03T11:02:00Z", T0),
+    (14, "cho", "purchase", 20.0, "2024-10-03T17:55:10Z", T0),
+    (15, "cho", "refund", -20.0, "2024-10-03T18:00:00Z", T0),
+    (16, "ben", "page_view", 0.0, "2024-10-03T23:59:59Z", T0),
 ]
 SCHEMA = "id long, user_id string, event_type string, amount double, ts string, received_at timestamp"
 
@@ -31,17 +32,17 @@ def test_seed_events_known_answers(spark):
     src = spark.createDataFrame(SEED, SCHEMA)
     out = P.run_pipeline(spark, src, base, run_id="r1")
     gold = {r["event_type"]: r for r in layer_scan(spark, out["gold_path"]).collect()}
-    assert gold["purchase"]["event_count"] == 4 and gold["purchase"]["total_amount"] == 70.5
-    assert gold["purchase"]["unique_users"] == 3 and gold["refund"]["total_amount"] == -5.0
+    assert gold["purchase"]["event_count"] == 3 and gold["purchase"]["total_amount"] == 200.0
+    assert gold["purchase"]["unique_users"] == 3 and gold["refund"]["total_amount"] == -50.0
     ratio = M.refund_ratio(layer_scan(spark, out["gold_path"])).collect()
-    assert [r["refund_ratio"] for r in ratio] == [-0.0763]
+    assert [r["refund_ratio"] for r in ratio] == [-0.3333]
     metrics = {(r["layer"], r["metric"]): r for r in metrics_scan(spark, base).collect()}
     assert len(metrics) == 6 and all(r["status"] == "OK" for r in metrics.values())
-    assert metrics[("bronze", "id_unique")]["value"] == 5
+    assert metrics[("bronze", "id_unique")]["value"] == 6
     assert metrics[("bronze", "id_unique")]["details"] == {
-        "distinct_rows": "5", "total_rows": "5", "distinct_rate": "1.0"}
-    assert metrics[("silver", "row_count")]["value"] == 5
-    assert metrics[("gold", "row_count")]["value"] == 2
+        "distinct_rows": "6", "total_rows": "6", "distinct_rate": "1.0"}
+    assert metrics[("silver", "row_count")]["value"] == 6
+    assert metrics[("gold", "row_count")]["value"] == 3
 
 
 def test_dedup_latest_version_and_null_amount(spark):
@@ -151,3 +152,16 @@ def test_quality_metrics_trend(spark, sf_tiny):
         for prev, cur in zip(rows, rows[1:]):
             assert cur["previous_value"] == prev["value"] and cur["change"] == cur["value"] - prev["value"]
     assert by_metric[("bronze", "row_count")][-1]["value"] == raw_rows
+
+
+def test_totals_beyond_a_trillion(spark):
+    gold = spark.createDataFrame([(dt.date(2024, 10, 1), "purchase", 3, 2e12, 2, "r"), (dt.date(2024, 10, 1), "refund", 1, -5e11, 1, "r")],
+                                 "event_date date, event_type string, event_count long, total_amount double, unique_users long, run_id string")
+    assert M.daily_revenue(gold).first()["total_amount"] == 2e12
+    assert M.refund_ratio(gold).first()["refund_ratio"] == round(-5e11 / 1.5e12, 4)
+
+
+def test_time_followed_by_a_newline_is_not_a_time(spark):
+    from lakeops.functions.timeparse import iso_instant
+    got = spark.createDataFrame([("2024-10-01T12:00:00Z",), ("2024-10-01T12:00:00Z\n",), ("2024-10-01 12:00:00\n",)], "ts string")
+    assert [r[0] is None for r in got.select(iso_instant("ts")).collect()] == [False, True, True]
