@@ -21,7 +21,7 @@ from lakeops.llm.anchors import common, gram_hashes, with_anchors
 from lakeops.llm.rows import keyed, same_row
 from lakeops.session import shared_dir
 
-GRAM = 64
+GRAM = 32
 #: An anchor with more occurrences is not gathered in one task; its windows are counted by hash instead.
 GATHERED = 50_000
 
