@@ -178,11 +178,11 @@ def test_neighbours_reach_the_exact_ones(spark, monkeypatch):
 def test_toxicity_on_held_out_texts(spark):
     """Toxic texts hold one of a few made-up stems."""
     stems = ["zorgl", "wuxqu", "krompf"]
-    text = lambda i: prose(60, i) + (f" {stems[i % 3]}{WORDS[i][:3]} " + prose(20, i + 9000) if i % 5 == 0 else "")
-    docs = table(spark, [(i, text(i)) for i in range(900)])
-    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(0, 600, 2)], "doc_id long, toxic int")
-    model = toxicity.train_on(docs.filter("doc_id < 600"), labels)
-    held = toxicity.score(docs.filter("doc_id >= 600"), model).select("doc_id", "toxicity").toPandas()
+    text = lambda i: prose(60, i) + (f" {stems[i % 3]}{WORDS[i % 3000][:3]} " + prose(20, i + 9000) if i % 5 == 0 else "")
+    docs = table(spark, [(i, text(i)) for i in range(2400)])
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(1800)], "doc_id long, toxic int")
+    model = toxicity.train_on(docs.filter("doc_id < 1800"), labels)
+    held = toxicity.score(docs.filter("doc_id >= 1800"), model).select("doc_id", "toxicity").toPandas()
     toxic = held["doc_id"] % 5 == 0
     ranks = held["toxicity"].rank()[toxic]
     auc = (ranks.sum() - toxic.sum() * (toxic.sum() + 1) / 2) / (toxic.sum() * (~toxic).sum())
