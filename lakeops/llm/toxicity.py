@@ -19,6 +19,8 @@ from lakeops.llm.grams import BITS, WORD_BYTES, Adam, Grams, gram_ids, row_count
 
 GRAM = 5
 CLASSIFIERS = 3
+#: Score from which a text counts as toxic.
+SURE = 0.7
 
 
 def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
@@ -49,6 +51,8 @@ def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: fl
         g = np.append(p.back(gp, size) + u.back(gu, size), gp.sum() + gu.sum())
         g[:-1] += decay * w[:-1]
         adam.step(w, g)
+    # The prior says how many unlabelled texts may be toxic; no more of them get a score of SURE.
+    w[-1] -= max(0.0, np.quantile(u.dot(w) + w[-1], 1 - prior) - np.log(SURE / (1 - SURE)))
     return w
 
 
