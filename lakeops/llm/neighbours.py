@@ -2,7 +2,8 @@
 
 Vectors are projected to a few random directions and ordered along a Hilbert curve, several times with other
 directions and shifts. Each ordering is cut into ranges of equal size; a query is compared with all vectors in its
-own range and the two beside it, and the best of all orderings remain.
+own range and the two beside it, and the best of all orderings remain. Equal vectors are searched once: they share
+their neighbours, and only the few with the smallest ids can be among anyone's nearest.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from lakeops.session import shared_dir
 
 CURVES = 8
 DIRECTIONS = 8
@@ -69,8 +73,10 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
 
     Queries are the rows whose id is divisible by ``every``; they never find their own id. Returns query_id, rank
     from 1, vec_id and score. Vectors that are null, zero, or hold null or non-finite components take no part, nor
-    do rows without an id or of an unusual length. Tables of up to one range are searched completely.
+    do rows without an id or of an unusual length. Repeated rows count once. Tables of up to one range are
+    searched completely.
     """
+    shared_dir(vectors.sparkSession)
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     usable = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding") \
@@ -80,16 +86,26 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
         .orderBy(F.desc("n"), "size").first()
     if sizes is None:
         return usable.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
-    dims, n, scale = sizes["size"], sizes["n"], float(np.sqrt(sizes["squares"] / sizes["n"] / sizes["size"])) or 1.0
-    usable = usable.filter(F.col("size") == dims).drop("size")
+    dims, scale = sizes["size"], float(np.sqrt(sizes["squares"] / sizes["n"] / sizes["size"])) or 1.0
+    usable = usable.filter(F.col("size") == dims).select("vec_id", F.xxhash64("embedding").alias("vector"), "embedding")
+    asking = usable.filter(F.col("vec_id") % every == 0)
+    # One more than k, since a query may be among its own nearest.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    held = usable.dropDuplicates(["vector", "vec_id"]).withColumn("copy", copy).filter(F.col("copy") <= k + 1) \
+        .select(F.col("vec_id").alias("id"), "vector", "embedding").checkpoint()
+    n = held.count()
 
     @F.pandas_udf("array<bigint>")
     def keys(batch: pd.Series) -> pd.Series:
         return pd.Series(list(curve_keys(np.stack(batch.to_list()).astype(np.float64), scale)))
 
-    # The id fills the low bits, so equal vectors spread over ranges too.
-    placed = usable.select("vec_id", "embedding", F.posexplode(keys("embedding")).alias("curve", "key")) \
-        .withColumn("key", F.shiftleft("key", 31).bitwiseOR(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 31))))
+    def on_curves(rows: DataFrame) -> DataFrame:
+        # The vector's hash fills the low bits, so similar vectors spread over ranges too.
+        low = F.pmod("vector", F.lit(1 << 31))
+        return rows.select("id", "embedding", low.alias("low"), F.posexplode(keys("embedding")).alias("curve", "key")) \
+            .select("id", "embedding", "curve", F.shiftleft("key", 31).bitwiseOR(F.col("low")).alias("key"))
+
+    placed = on_curves(held)
     ranges = min(MOST_RANGES, max(1, -(-n // RANGE)))
     limits: dict[int, np.ndarray] = {}
     if ranges > 1:
@@ -106,22 +122,23 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
             out[mine] = np.searchsorted(cuts, key.to_numpy()[mine], side="right")
         return pd.Series(out)
 
-    placed = placed.select("curve", range_of("curve", "key").alias("part"), "vec_id", "embedding")
-    asked = placed.filter(F.col("vec_id") % every == 0).withColumn("part", F.explode(F.array(*(F.col("part") + d for d in (-1, 0, 1))))) \
+    in_ranges = lambda rows: rows.select("curve", range_of("curve", "key").alias("part"), "id", "embedding")
+    asked = in_ranges(on_curves(asking.dropDuplicates(["vector"]).withColumn("id", F.col("vector")))) \
+        .withColumn("part", F.explode(F.array(*(F.col("part") + d for d in (-1, 0, 1))))) \
         .filter((F.col("part") >= 0) & (F.col("part") < ranges))
-    rows = placed.withColumn("query", F.lit(0)).unionByName(asked.withColumn("query", F.lit(1)))
+    rows = in_ranges(placed).withColumn("query", F.lit(0)).unionByName(asked.withColumn("query", F.lit(1)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by range, queries first; candidates pass by in blocks, so a range of any size fits."""
         at, ids, asking, held_ids, held = None, [], [], None, None
 
         def close() -> pa.RecordBatch:
-            found = [[{"score": s, "vec_id": v} for s, v in zip(a, b) if s > -np.inf] for a, b in zip(held.tolist(), held_ids.tolist())]
+            found = [[{"score": s, "vec_id": v} for s, v in zip(a, b)] for a, b in zip(held.tolist(), held_ids.tolist())]
             kind = pa.list_(pa.struct([("score", pa.float64()), ("vec_id", pa.int64())]))
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, kind)], ["query_id", "found"])
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, kind)], ["vector", "found"])
 
         for b in batches:
-            curve, part, query, vec_id = (b.column(i).to_numpy(zero_copy_only=False) for i in range(4))
+            curve, part, query, row_id = (b.column(i).to_numpy(zero_copy_only=False) for i in range(4))
             block = b.column(4).flatten().to_numpy(zero_copy_only=False).reshape(len(curve), -1).astype(np.float64)
             edges = np.flatnonzero((np.diff(curve) != 0) | (np.diff(part) != 0) | (np.diff(query) != 0)) + 1
             for lo, hi in zip([0, *edges], [*edges, len(curve)]):
@@ -130,24 +147,25 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
                         yield close()
                     at, ids, asking, held = (curve[lo], part[lo]), [], [], None
                 if query[lo]:
-                    ids += vec_id[lo:hi].tolist()
+                    ids += row_id[lo:hi].tolist()
                     asking.append(block[lo:hi])
                 elif ids:
                     if held is None:
                         asking = np.concatenate(asking)
                         held, held_ids = np.zeros((len(ids), 0)), np.zeros((len(ids), 0), dtype=np.int64)
                     for a in range(lo, hi, 2048):
-                        there = vec_id[a:min(hi, a + 2048)]
+                        there = row_id[a:min(hi, a + 2048)]
                         scores = asking @ block[a:min(hi, a + 2048)].T
-                        scores[np.array(ids)[:, None] == there[None, :]] = -np.inf
-                        held, held_ids = best(np.hstack([held, scores]), np.hstack([held_ids, np.broadcast_to(there, scores.shape)]), k)
+                        held, held_ids = best(np.hstack([held, scores]), np.hstack([held_ids, np.broadcast_to(there, scores.shape)]), k + 1)
         if held is not None:
             yield close()
 
-    found = rows.select("curve", "part", "query", "vec_id", "embedding").repartition("curve", "part") \
+    found = rows.select("curve", "part", "query", "id", "embedding").repartition("curve", "part") \
         .sortWithinPartitions("curve", "part", F.desc("query")) \
-        .mapInArrow(search, "query_id bigint, found array<struct<score:double,vec_id:bigint>>")
-    ranked = found.groupBy("query_id").agg(F.flatten(F.collect_list("found")).alias("found")).select("query_id", F.slice(F.array_sort(
-        F.array_distinct(F.transform("found", lambda f: F.struct((-f["score"]).alias("minus"), f["vec_id"].alias("vec_id"))))), 1, k).alias("found"))
-    return ranked.select("query_id", F.posexplode("found").alias("at", "f")).select(
-        "query_id", (F.col("at") + 1).alias("rank"), "f.vec_id", (-F.col("f.minus")).alias("score"))
+        .mapInArrow(search, "vector bigint, found array<struct<score:double,vec_id:bigint>>")
+    ranked = found.groupBy("vector").agg(F.flatten(F.collect_list("found")).alias("found")).select("vector", F.slice(F.array_sort(
+        F.array_distinct(F.transform("found", lambda f: F.struct((-f["score"]).alias("minus"), f["vec_id"].alias("vec_id"))))), 1, k + 1).alias("found"))
+    others = F.slice(F.filter("found", lambda f: f["vec_id"] != F.col("query_id")), 1, k)
+    return asking.select(F.col("vec_id").alias("query_id"), "vector").distinct().join(ranked, "vector") \
+        .select("query_id", F.posexplode(others).alias("at", "f")).select(
+            "query_id", (F.col("at") + 1).alias("rank"), "f.vec_id", (-F.col("f.minus")).alias("score"))
