@@ -72,12 +72,14 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
                   & (F.col("a.fp") < F.col("b.fp")) & near).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, text: str = "text") -> DataFrame:
-    """Per row of ``docs``: doc_id, ``fp`` (the fingerprint) and ``component_id``, the smallest id of its group.
+def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, text: str = "text",
+                    carry: tuple[Column, ...] = ()) -> DataFrame:
+    """Per row of ``docs``: doc_id, ``fp`` (the fingerprint), ``component_id``, the smallest id of its group, and ``component``.
 
     A group is whatever links of at most ``distance`` differing bits connect. Texts without words
     have fingerprint 0 and are linked like others. Copies share a fingerprint, which is compared
-    once. Rows without an id get the component of their fingerprint; it is null if no member has an id.
+    once. Rows without an id get the component of their fingerprint; component_id is null if no member has an id,
+    while ``component`` (the group's smallest fingerprint) never is. ``carry`` names further columns to return.
     """
     shared_dir(docs.sparkSession)
 
@@ -85,11 +87,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, text:
     def prints(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: fingerprint(t, shingle)).astype("int64")
 
-    marked = docs.select("doc_id", prints(F.col(text)).alias("fp")).checkpoint()
+    marked = docs.select("doc_id", *carry, prints(F.col(text)).alias("fp")).checkpoint()
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()
     found = components(links(distinct.select("fp"), distance))
     grouped = distinct.join(found.withColumnRenamed("node", "fp"), "fp", "left") \
         .select("fp", "first", F.coalesce("component", "fp").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    return marked.join(grouped.join(smallest, "component").select("fp", "component_id"), "fp") \
-        .select("doc_id", "fp", "component_id")
+    return marked.join(grouped.join(smallest, "component").select("fp", "component_id", "component"), "fp") \
+        .select(*marked.columns, "component_id", "component")
