@@ -31,12 +31,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id.
 
-    Rows that repeat an id count as one document. Rows without an id can't be told apart and stay.
+    Rows without an id come last. Rows that repeat an id and its text are one document; rows that repeat only
+    the id are several.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns) \
-        .unionAll(docs.filter("doc_id is null"))
+    row = [F.coalesce("doc_id", F.lit(0)).alias("__id"), F.xxhash64("doc_id", "text").alias("__body")]
+    groups = simhash.near_duplicates(docs, shingle=3, distance=3, carry=tuple(row))
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "__id", "__body")).alias("first")) \
+        .select("first.__id", "first.__body")
+    return docs.select("*", *row).join(first, ["__id", "__body"], "left_semi").dropDuplicates(["__id", "__body"]) \
+        .select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
