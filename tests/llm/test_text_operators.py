@@ -175,6 +175,30 @@ def test_neighbours_reach_the_exact_ones(spark, monkeypatch):
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_equal_vectors_rank_by_id(spark, monkeypatch):
+    """A third of the rows share one vector; each of them finds the smallest other ids."""
+    monkeypatch.setattr(neighbours, "RANGE", 200)
+    x = np.random.default_rng(4).normal(size=(1500, 8)).astype(np.float32)
+    x[::3] = x[0] * 3
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = {}
+    for r in neighbours.nearest(spark.createDataFrame(rows + rows[:30], "vec_id long, embedding array<float>"), every=20, k=5).collect():
+        got.setdefault(r["query_id"], {})[r["rank"]] = r["vec_id"]
+    assert sorted(got) == list(range(0, 1500, 20))
+    for q in range(0, 1500, 60):
+        assert [got[q][n] for n in range(1, 6)] == [i for i in range(0, 18, 3) if i != q][:5]
+
+
+def test_one_document_of_each_group_stays(spark, sf_tiny):
+    """Rows that share only an id are different documents; rows without an id go if a copy has one."""
+    import corpus_pipeline
+    a, b, c = (prose(80, n) for n in (71, 72, 73))
+    docs = table(spark, [(1, a), (1, a), (1, b), (2, a), (None, b), (None, c), (None, c), (3, None)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf_tiny)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == sorted([(1, a), (1, b), (0, c), (3, "")])
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Toxic texts hold one of a few made-up stems."""
     stems = ["zorgl", "wuxqu", "krompf"]
