@@ -75,7 +75,8 @@ def workspace_state(workspaces: DataFrame, docs: DataFrame, settings: AuditSetti
         "_names": F.transform("_policies_list", lambda p: p["name"]),
         "_target": F.try_element_at(targets, F.lit(1)),
         "_n_clusters": F.size("_clusters_list"),
-        "_offender_ids": F.transform(offenders, lambda c: c["cluster_id"]),
+        "_offenders": F.transform(offenders, lambda c: F.struct(
+            *[c[f].alias(f) for f in ("cluster_id", "cluster_name", "state", "cluster_source")])),
         "_scope_hits": F.size(scope_hits),
         "_scope_backend": F.try_element_at(scope_hits, F.lit(1))["backend_type"],
         "config_count": F.when(F.col("workspace_conf_doc") == "ok",
@@ -111,7 +112,6 @@ def workspace_state(workspaces: DataFrame, docs: DataFrame, settings: AuditSetti
 
     state = state.withColumns({
         "auto_max_value": as_double(F.col("_auto_max"), F.col("_auto_max_kind")),
-        "_auto_rule_text": F.to_json(F.col("_auto_rule")),
         "auto_error": F.col("definition_is_object") & (
             ~F.col("_auto_rule_kind").isin("absent", "object")
             | ~F.col("_auto_max_kind").isin("absent", "null", "number")),
@@ -127,15 +127,15 @@ def workspace_state(workspaces: DataFrame, docs: DataFrame, settings: AuditSetti
     state = state.withColumns({
         "worker_error": F.col("definition_is_object") & F.exists("_workers", lambda x: x["kind"] != "number"),
         "max_values": F.transform("_workers", lambda x: x["value"]),
-        "_worker_sections": F.to_json(F.array(*[
-            F.coalesce(F.to_json(F.col(f"_worker{i}")), F.lit("{}")) for i in range(len(settings.worker_rules))])),
+        "_worker_sections": F.array(*[
+            F.coalesce(f"_worker{i}", F.parse_json(F.lit("{}"))) for i in range(len(settings.worker_rules))]),
         "missing_tags": F.array_compact(F.array(*[
             F.when(is_empty(F.col(f"_tag_{t}"), F.col(f"_tag_{t}_kind")), F.lit(t)) for t in settings.required_tags])),
     })
 
     state = state.withColumns({
         "cluster_count": F.col("_n_clusters").cast("long"),
-        "offending_clusters": F.col("_offender_ids"),
+        "offending_clusters": F.col("_offenders.cluster_id"),
         "scope_found": F.col("_scope_hits") > 0,
         "scope_backend": F.col("_scope_backend"),
     })
@@ -218,7 +218,7 @@ def findings(results: DataFrame, settings: AuditSettings = AuditSettings()) -> D
              .otherwise(F.format_string("Auto-termination cap of %s minutes is above the limit of %s",
                                         c("auto_max_value"), F.lit(s.auto_termination_limit))),
             F.when(c("auto_sev") == "WARN", F.to_json(F.struct(
-                F.coalesce(c("_auto_rule_text"), F.lit("{}")).alias("policy_section"))))
+                F.coalesce(c("_auto_rule"), F.parse_json(F.lit("{}"))).alias("policy_section"))))
              .when(c("auto_sev") == "OK", F.to_json(F.struct(c("auto_max_value").alias("max_value"))))
              .otherwise(F.to_json(F.struct(c("auto_max_value").alias("max_value"),
                                            F.lit(f"<={s.auto_termination_limit:g}").alias("expected")))))),
@@ -242,7 +242,9 @@ def findings(results: DataFrame, settings: AuditSettings = AuditSettings()) -> D
              .otherwise(F.concat(F.lit("Policy does not enforce the tags "), F.array_join("missing_tags", ", "))),
             F.when(c("tags_sev") == "OK", F.to_json(F.struct(
                 F.array(*[F.lit(t) for t in s.required_tags]).alias("tags"))))
-             .otherwise(F.to_json(F.struct(c("missing_tags").alias("missing_tags")))))),
+             .otherwise(F.to_json(F.struct(
+                 c("missing_tags").alias("missing_tags"),
+                 F.array_except(F.array(*[F.lit(t) for t in s.required_tags]), "missing_tags").alias("configured_tags")))))),
         _when(c("tags_error"), _finding(
             "tags_cost_controls_check", 2, 3, F.lit("FAIL"), F.lit("Worker and tag rules could not be evaluated"),
             F.to_json(F.struct(error_text.alias("error"))))),
@@ -253,7 +255,7 @@ def findings(results: DataFrame, settings: AuditSettings = AuditSettings()) -> D
              .when(c("clusters_sev") == "FAIL", F.format_string(
                  "%d cluster(s) not created by jobs", F.size("offending_clusters")))
              .otherwise(F.lit("Every cluster was created by a job")),
-            F.when(c("clusters_sev") == "FAIL", F.to_json(F.struct(c("offending_clusters").alias("clusters"))))
+            F.when(c("clusters_sev") == "FAIL", F.to_json(F.struct(c("_offenders").alias("clusters"))))
              .otherwise(F.to_json(F.struct(c("cluster_count").alias("cluster_count")))))),
         _when(c("clusters_error"), _finding(
             "clusters_check", 3, 2, F.lit("FAIL"), F.lit("Cluster inventory could not be read"),

@@ -61,14 +61,6 @@ def fleet_overview(findings: DataFrame) -> DataFrame:
     ).withColumn("fail_share", F.col("fail") / (F.col("ok") + F.col("warn") + F.col("fail"))))
 
 
-def drift(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Checks whose severity changed between two audits, or which exist in only one."""
-    p = previous.select("workspace_id", "check_name", F.col("severity").alias("previous_severity"))
-    c = current.select("workspace_id", "check_name", F.col("severity").alias("current_severity"))
-    return (p.join(c, ["workspace_id", "check_name"], "full_outer")
-            .filter(~F.col("previous_severity").eqNullSafe(F.col("current_severity"))))
-
-
 def report_documents(findings: DataFrame, summary_df: DataFrame, now=None) -> DataFrame:
     """One JSON report per workspace: workspace_id, timestamp, environment, dry_run, findings, summary."""
     stamp = utc_text(now if now is not None else F.current_timestamp())

@@ -7,16 +7,21 @@ code for schedulers. The other functions return one view of the same audit.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.operators.audit import checks as C
 from lakeops.operators.audit import report as R
 from lakeops.operators.audit import rules as RU
-from lakeops.operators.usage import noncompliant_cost
+from lakeops.functions.rates import exact_sum
+from lakeops.operators.jobs import UNSUCCESSFUL
+from lakeops.operators.usage import REQUIRED_TAGS, compute_only, dedup_records, noncompliant_cost
+from lakeops.plans.reports import runs_end_instant
 from lakeops.session import fresh_dir
 from lakeops.sources import inventory as inv
 from lakeops.sources import tables
@@ -89,7 +94,10 @@ def compliance_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inv.clusters(_docs(spark, data_dir)).select(*inv.CLUSTER_COLUMNS)
+    """Store the typed table of clusters and return it."""
+    path = fresh_dir(spark, "inventory")
+    inv.clusters(_docs(spark, data_dir)).select(*inv.CLUSTER_COLUMNS).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def inventory_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,16 +179,22 @@ def compliance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks whose outcome changed between each workspace's previous and latest inventory.
 
     Only workspaces holding an older snapshot of some document can differ,
-    so both audits run over those workspaces alone; the others would give
-    identical findings twice.
+    so only those are audited; the others would give identical findings twice. Both
+    snapshots go through one audit, with the snapshot as part of the workspace's id.
     """
     exports = tables.inventory_exports(spark, data_dir)
     changed = (exports.groupBy("workspace_id", "kind").agg(F.countDistinct("exported_at").alias("_n"))
                .filter(F.col("_n") > 1).select("workspace_id").distinct())
     workspaces = tables.workspaces(spark, data_dir).join(changed, "workspace_id", "left_semi")
     exports = exports.join(changed, "workspace_id", "left_semi")
-    return R.drift(audit(workspaces, exports, which="previous").findings,
-                   audit(workspaces, exports, which="latest").findings)
+    both = lambda rows: reduce(DataFrame.unionByName, [
+        rows(s).withColumn("workspace_id", F.struct("workspace_id", F.lit(s).alias("snapshot"))) for s in ("previous", "latest")])
+    state = C.workspace_state(both(lambda s: workspaces), both(lambda s: inv.documents(exports, s)))
+    found = C.findings(C.check_results(state))
+    severity = lambda s: F.max(F.when(F.col("workspace_id.snapshot") == s, F.col("severity")))
+    return (found.groupBy(F.col("workspace_id.workspace_id").alias("workspace_id"), "check_name")
+            .agg(severity("previous").alias("previous_severity"), severity("latest").alias("current_severity"))
+            .filter(~F.col("previous_severity").eqNullSafe(F.col("current_severity"))))
 
 
 def cluster_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,3 +219,26 @@ def policy_default_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters whose settings differ from the defaults of their workspace's baseline policy."""
     a = _audit(spark, data_dir)
     return RU.default_drift(inv.clusters(a.documents), RU.policy_rules(RU.target_definitions(a.state)))
+
+
+def workspace_health_report(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, usage_days: int = 30,
+                            run_days: int = 7) -> DataFrame:
+    """Per workspace: audit outcome, recent compute usage and how much of it is untagged, recent runs and failures."""
+    runs, workspaces = tables.job_runs(spark, data_dir), tables.workspaces(spark, data_dir)
+    as_of = as_of or runs_end_instant(runs)
+    checked = workspaces.dropDuplicates(["workspace_id"])
+    compliance = R.summary(audit(checked, tables.inventory_exports(spark, data_dir)).findings, checked).select(
+        "workspace_id", "environment", "exit_code", F.col("fail").alias("failed_checks"))
+    usage = dedup_records(compute_only(tables.billing_usage(spark, data_dir)).filter(
+        F.col("usage_date") >= F.lit(as_of.date() - dt.timedelta(days=usage_days))))
+    untagged = reduce(Column.__or__, [F.try_element_at("usage_metadata.custom_tags", F.lit(t)).isNull() for t in REQUIRED_TAGS])
+    usage = usage.groupBy("workspace_id").agg(
+        exact_sum("usage_quantity").alias("total_dbus"), exact_sum(F.when(untagged, F.col("usage_quantity"))).alias("untagged_dbus"))
+    recent = runs.filter(F.col("start_time") >= F.lit(as_of - dt.timedelta(days=run_days)))
+    recent = recent.groupBy("workspace_id").agg(
+        F.countDistinct(F.when(F.col("result_state").isNotNull(), F.col("run_id"))).alias("finished_runs"),
+        F.countDistinct(F.when(F.col("result_state").isin(*UNSUCCESSFUL), F.col("run_id"))).alias("failed_runs"))
+    joined = reduce(lambda a, b: a.join(b, "workspace_id", "left"), [compliance, usage, recent], workspaces)
+    return joined.select("workspace_id", "workspace_name", "cloud_region", "environment", "exit_code", "failed_checks",
+                         *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("total_dbus", "untagged_dbus")],
+                         *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("finished_runs", "failed_runs")])

@@ -9,6 +9,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeops.operators.audit import checks as C
@@ -181,8 +182,8 @@ def test_latest_snapshot_and_repeats(spark):
     audit, _ = run(spark, [ws_row(11)], docs + [docs[1]])
     assert findings_of(audit, 11)["no_all_purpose_clusters"] == "OK"
     prev = A.audit(audit.workspaces, spark.createDataFrame(docs, INVENTORY_EXPORTS_SCHEMA), which="previous")
-    drift = R.drift(prev.findings, audit.findings).collect()
-    assert [(r["check_name"], r["previous_severity"], r["current_severity"]) for r in drift] == [
+    changed = drift(prev.findings, audit.findings).collect()
+    assert [(r["check_name"], r["previous_severity"], r["current_severity"]) for r in changed] == [
         ("no_all_purpose_clusters", "FAIL", "OK")]
 
 
@@ -241,9 +242,17 @@ def test_extra_check_joins_the_findings(spark):
     assert findings_of(a, 1)["region_pinned"] == "OK" and len(findings_of(a, 1)) == 8
 
 
+def drift(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Checks whose severity changed between two audits, or which exist in only one."""
+    p = previous.select("workspace_id", "check_name", F.col("severity").alias("previous_severity"))
+    c = current.select("workspace_id", "check_name", F.col("severity").alias("current_severity"))
+    return (p.join(c, ["workspace_id", "check_name"], "full_outer")
+            .filter(~F.col("previous_severity").eqNullSafe(F.col("current_severity"))))
+
+
 def test_drift_restricted_to_changed_workspaces_is_exact(spark, sf_small):
     restricted = {tuple(r) for r in A.compliance_drift(spark, sf_small).collect()}
-    full = R.drift(A._audit(spark, sf_small, "previous").findings, A._audit(spark, sf_small, "latest").findings)
+    full = drift(A._audit(spark, sf_small, "previous").findings, A._audit(spark, sf_small, "latest").findings)
     assert restricted == {tuple(r) for r in full.collect()}
 
 
