@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeops.functions.rates import exact_sum
+from lakeops.functions.rates import EXACT, exact_sum
 from lakeops.functions.text import canonical_text
 from lakeops.functions.timeparse import ISO_INSTANT_PATTERN, iso_instant, week_start, written_date
 from lakeops.operators.medallion import EVENT_COLUMNS
@@ -156,24 +156,28 @@ def approx_amount_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFr
 def heavy_hitters(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """Users with more than ``share`` of all rows, with their event counts.
 
-    Counts come from a partial (map-side) aggregation, so each task holds one
-    counter per user it sees and the exchange carries one row per user and
-    task; the counts are exact, which satisfies both the inclusion and the
-    over-count bound. The total is a single scalar.
+    A frequent-items sketch of fixed size names the few users that may qualify, and only those are
+    counted, so memory does not grow with the number of users. Its error is far below ``share``, so it
+    misses none. Rows without a user are counted as one.
     """
-    total = raw.count()
-    return (raw.groupBy("user_id").agg(F.count(F.lit(1)).alias("est_events"))
+    most = int(2 / share)
+    sketch = F.expr(f"approx_top_k(user_id, {most}, {min(1_000_000, max(10_000, 50 * most))})")
+    total, top = raw.agg(F.count("*"), sketch).first()
+    # At most ``most`` names.
+    likely = [r["item"] for r in top or [] if r["item"] is not None]
+    return (raw.filter(F.col("user_id").isin(likely) | F.col("user_id").isNull())
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("est_events"))
             .filter(F.col("est_events") > F.lit(share * total)))
 
 
-def stratified_sample(raw: DataFrame, fraction: float = 0.001, seed: int = 42) -> DataFrame:
+def stratified_sample(raw: DataFrame, row: list[Column], fraction: float = 0.001, seed: int = 42) -> DataFrame:
     """Rows kept independently with probability ``fraction``; every event_type keeps at least one row.
 
-    A type left empty by the draw contributes the row with its smallest draw,
-    found by a partial aggregation rather than by collecting the type.
+    The draw is a hash of the seed and ``row``, which names a row whatever way the input is split. A type
+    left empty contributes the row with its smallest draw, found by a partial aggregation.
     """
     cols = raw.columns
-    drawn = raw.withColumn("_u", F.rand(seed))
+    drawn = raw.withColumn("_u", F.pmod(F.xxhash64(F.lit(seed), *row), F.lit(1 << 52)) / F.lit(float(1 << 52)))
     kept = drawn.filter(F.col("_u") < fraction)
     kept_types = kept.select(F.col("event_type").alias("_kept_type")).distinct()
     fallback = (drawn.groupBy("event_type").agg(F.min_by(F.struct(*cols), "_u").alias("_row"))
@@ -182,6 +186,34 @@ def stratified_sample(raw: DataFrame, fraction: float = 0.001, seed: int = 42) -
     return kept.select(*cols).unionByName(fallback)
 
 
+def _visits(rows: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """Join rows of (first, last, ...) per key while at most ``gap`` microseconds lie between them."""
+    w = Window.partitionBy(*keys).orderBy("first", "last")
+    before = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("first") - before <= gap, 0).otherwise(1)
+    return (rows.withColumn("_begins", begins).withColumn("_visit", F.sum("_begins").over(w)).groupBy(*keys, "_visit")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                 *[F.sum(c).alias(c) for c in ("events", "cart_events", "purchases", "purchase_amount")]).drop("_visit"))
+
+
+def user_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits: a user's events of which each follows the one before by at most ``gap_minutes``.
+
+    Events are joined within each UTC day first and the days' visits afterwards, so a very busy user is
+    not sorted in one task. Events without a readable time belong to no visit.
+    """
+    is_purchase = F.col("event_type") == "purchase"
+    at, gap = F.unix_micros("event_ts"), gap_minutes * 60_000_000
+    rows = silver.filter(F.col("event_ts").isNotNull()).select(
+        "user_id", at.alias("first"), at.alias("last"), F.floor(at / F.lit(86_400_000_000)).alias("day"), F.lit(1).alias("events"),
+        F.coalesce((F.col("event_type") == "add_to_cart").cast("int"), F.lit(0)).alias("cart_events"),
+        F.coalesce(is_purchase.cast("int"), F.lit(0)).alias("purchases"),
+        F.when(is_purchase, F.col("amount")).otherwise(0.0).cast(EXACT).alias("purchase_amount"))
+    return _visits(_visits(rows, ["user_id", "day"], gap), ["user_id"], gap).select(
+        "user_id", F.timestamp_micros("first").alias("session_start"), F.timestamp_micros("last").alias("session_end"),
+        "events", "cart_events", "purchases", F.col("purchase_amount").cast("double").alias("purchase_amount"))
+
+
 def gold_grain(silver: DataFrame) -> DataFrame:
     return silver.groupBy("event_date", "event_type").agg(
         F.count(F.lit(1)).alias("event_count"), exact_sum("amount").alias("total_amount"),

@@ -121,6 +121,28 @@ def nearest_rank(df: DataFrame, key: str, value: str, quantiles: dict[str, float
     return ranked.groupBy(key).agg(*picks)
 
 
+def stalled_jobs(runs: DataFrame, as_of: dt.datetime, factor: float = 3, min_runs: int = 10) -> DataFrame:
+    """Jobs silent for longer than ``factor`` times the usual gap between their starts.
+
+    A run starts at its earliest row; runs after ``as_of`` don't count. Gaps are taken within each UTC day
+    and then between days, so a job with very many runs is not sorted in one task.
+    """
+    now = F.unix_micros(F.lit(as_of))
+    starts = (runs.groupBy("job_id", "run_id").agg(F.min(F.unix_micros("start_time")).alias("at")).filter(F.col("at") <= now)
+              .withColumn("day", F.floor(F.col("at") / F.lit(86_400_000_000))))
+    within = F.lag("at").over(Window.partitionBy("job_id", "day").orderBy("at"))
+    days = starts.groupBy("job_id", "day").agg(F.min("at").alias("at"), F.max("at").alias("last"))
+    between = F.lag("last").over(Window.partitionBy("job_id").orderBy("day"))
+    minutes = lambda before: ((F.col("at") - before) / F.lit(60_000_000)).alias("gap")
+    gaps = starts.select("job_id", minutes(within)).unionByName(days.select("job_id", minutes(between)))
+    typical = nearest_rank(gaps, "job_id", "gap", {"typical": 0.5}).withColumn("typical", F.round(F.col("typical") * 60_000_000))
+    jobs = starts.groupBy("job_id").agg(F.count("*").alias("runs"), F.max("at").alias("last")).filter(F.col("runs") >= min_runs)
+    silent = now - F.col("last")
+    return jobs.join(typical, "job_id").filter(silent > F.lit(factor) * F.col("typical")).select(
+        "job_id", "runs", F.timestamp_micros("last").alias("last_start"),
+        (F.col("typical") / 3.6e9).alias("typical_gap_hours"), (silent / 3.6e9).alias("silent_hours"))
+
+
 def reliability_scorecard(runs: DataFrame) -> DataFrame:
     """Per job: finished runs, successes, success rate and exact nearest-rank p50/p95 minutes."""
     done = finished(current_runs(runs)).withColumn(

@@ -22,6 +22,8 @@ from lakeops.session import fresh_dir
 from lakeops.sources import inventory as inv
 from lakeops.sources import tables
 
+#: First day of metered usage; forecasts count days from here.
+METERED_SINCE = dt.date(2024, 9, 1)
 RAW_PROFILE_COLUMNS = ["id", "user_id", "event_type", "amount", "ts", "received_at"]
 
 
@@ -102,7 +104,8 @@ def heavy_hitter_users(spark: SparkSession, data_dir: str, share: float = 0.01)
 
 def qa_event_sample(spark: SparkSession, data_dir: str, fraction: float = 0.001,
                     seed: int = 42) -> DataFrame:
-    return E.stratified_sample(tables.raw_events(spark, data_dir), fraction, seed)
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return E.stratified_sample(tables.raw_events(spark, data_dir), place, fraction, seed)
 
 
 # ---- usage and cost -----------------------------------------------------------------------
@@ -154,10 +157,10 @@ def tag_hygiene_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.tag_hygiene(_usage(spark, data_dir))
 
 
-def usage_forecast(spark: SparkSession, data_dir: str, start=None, horizon: int = 7) -> DataFrame:
+def usage_forecast(spark: SparkSession, data_dir: str, start: dt.date = METERED_SINCE, horizon: int = 7) -> DataFrame:
+    """Trend of each workspace's daily DBUs from ``start`` on, days without usage included."""
     usage = _usage(spark, data_dir)
-    first, last = usage.agg(F.min("usage_date"), F.max("usage_date")).first()
-    return U.usage_forecast(usage, start or first, last, horizon)
+    return U.usage_forecast(usage, start, usage.agg(F.max("usage_date")).first()[0], horizon)
 
 
 def sku_cost_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,3 +244,12 @@ def job_failure_model(spark: SparkSession, data_dir: str, split=None, holdout_da
 def cluster_usage_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     clusters = inv.clusters(inv.documents(tables.inventory_exports(spark, data_dir)))
     return usage_segments(_usage(spark, data_dir), clusters, k)
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return E.user_sessions(silver(spark, data_dir), gap_minutes)
+
+
+def stalled_jobs(spark: SparkSession, data_dir: str, as_of=None, factor: float = 3, min_runs: int = 10) -> DataFrame:
+    runs = _runs(spark, data_dir)
+    return J.stalled_jobs(runs, as_of or runs_end_instant(runs), factor, min_runs)

@@ -37,7 +37,7 @@ CASES = {
     "workspace_cost_trend": (R.workspace_cost_trend, U.WORKSPACE_COST_TREND_SQL, False),
     "cost_anomalies": (R.cost_anomalies, U.COST_ANOMALIES_SQL, False),
     "tag_hygiene_report": (R.tag_hygiene_report, U.TAG_HYGIENE_REPORT_SQL, False),
-    "usage_forecast": (lambda s, d: R.usage_forecast(s, d, start=dt.date(2024, 9, 1)), U.USAGE_FORECAST_SQL, False),
+    "usage_forecast": (R.usage_forecast, U.USAGE_FORECAST_SQL, False),
     "job_failures": (lambda s, d: R.job_failures(s, d, AS_OF), J.JOB_FAILURES_SQL, False),
     "failure_patterns": (lambda s, d: R.failure_patterns(s, d, AS_OF), J.FAILURE_PATTERNS_SQL, False),
     "job_reliability_scorecard": (R.job_reliability_scorecard, J.JOB_RELIABILITY_SCORECARD_SQL, False),
