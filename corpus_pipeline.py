@@ -50,7 +50,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document and their place in sequences of 2048 tokens."""
-    return packing.pack(docs, jobs.tokenizer_ranks())
+    return packing.pack(docs, jobs.tokenizer_ranks(), added=jobs.added_tokens())
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,12 @@ def tokenizer_ranks(folder: str | None = None) -> bytes:
         return f.read()
 
 
+def added_tokens(folder: str | None = None) -> dict[str, int]:
+    """Strings that the vocabulary in ``folder`` reads as one token before it splits a text, and their ids."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets per document: counts of the base kinds, a digest of their spans, and all spans."""
     found = secrets.with_secrets(read(spark, data_dir, "documents").select("doc_id", "text"))
@@ -34,7 +41,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces of at most 2048 tokens and their place in a training sequence."""
-    pieces = packing.pack(read(spark, data_dir, "documents"), tokenizer_ranks())
+    pieces = packing.pack(read(spark, data_dir, "documents"), tokenizer_ranks(), added=added_tokens())
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 

@@ -28,10 +28,10 @@ GROUP = 4096
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
 
 
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """A tokenizer from the lines of a rank file: base-64 token, space, id. Texts can't spell special tokens."""
+def encoder(ranks: bytes, added: dict[str, int]) -> tiktoken.Encoding:
+    """A tokenizer from the lines of a rank file (base-64 token, space, id) and the ids of the ``added`` tokens."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens=added,
                              mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs})
 
 
@@ -133,10 +133,12 @@ def step(donor: int, size: np.ndarray, where: np.ndarray, fill: np.ndarray, aliv
     return True
 
 
-def pack(docs: DataFrame, ranks: bytes, length: int = 2048, separator: int = 0, text: str = "text") -> DataFrame:
+def pack(docs: DataFrame, ranks: bytes, length: int = 2048, separator: int = 0, text: str = "text",
+         added: dict[str, int] | None = None) -> DataFrame:
     """Pieces of every document with their token ids and their place in a sequence.
 
-    ``ranks`` is the content of the tokenizer's rank file. A document is its tokens and the
+    ``ranks`` is the content of the tokenizer's rank file. Strings in ``added`` are one token wherever a text
+    holds them, with the id given there. A document is its tokens and the
     ``separator`` (null text: the separator alone). Longer ones than ``length`` are cut into full pieces,
     of which the first may be shorter. ``ids`` holds little-endian unsigned 32-bit integers; ``offset`` is
     the piece's place in its sequence, without gaps from 0. Repeated rows are packed once each.
@@ -158,12 +160,12 @@ def pack(docs: DataFrame, ranks: bytes, length: int = 2048, separator: int = 0,
         return pa.RecordBatch.from_arrays([pa.array(c, types[k]) for c, k in zip(zip(*rows), kinds)], names), sequence
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode_ordinary
+        tokens = encoder(shared.value, added or {})
         # Sequence numbers of a task begin at a multiple of 2^33, so tasks never share one.
         sequence, group = TaskContext.get().partitionId() << 33, []
         for batch in batches:
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(body.as_py() or ""), separator], dtype="<u4").tobytes()
+                ids = np.array([*tokens.encode(body.as_py() or "", allowed_special="all"), separator], dtype="<u4").tobytes()
                 total = len(ids) // 4
                 cuts = [0, *range(total % length or length, total, length), total]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):

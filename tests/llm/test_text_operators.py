@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeops.llm import (components, decontamination, line_dedup, neighbours, packing, passages, quality, repeats, secrets,
                          simhash, toxicity)
-from lakeops.llm.jobs import tokenizer_ranks
+from lakeops.llm.jobs import added_tokens, tokenizer_ranks
 
 rng = random.Random(5)
 WORDS = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyzéß") for _ in range(rng.randint(2, 8))) for _ in range(3000)]
@@ -99,8 +99,9 @@ def test_benchmark_passages_in_the_original(spark):
 def test_packing_is_exact_and_dense(spark):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [(i, prose(random.Random(i).randint(0, 900), i)) for i in range(60)] + [(60, "it's  \n\n 12x!  你好 \U0001f600"), (61, None)]
-    rows = packing.pack(table(spark, texts).coalesce(1), tokenizer_ranks(), length=512).collect()
+    texts = [(i, prose(random.Random(i).randint(0, 900), i)) for i in range(60)] + [(60, "it's  \n\n 12x!  你好 \U0001f600"), (61, None),
+              (62, "one  <|endoftext|> two<|endoftext|><|endoftext|>\n <|endoftext")]
+    rows = packing.pack(table(spark, texts).coalesce(1), tokenizer_ranks(), length=512, added=added_tokens()).collect()
     got = {}
     for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
         got.setdefault(r["doc_id"], []).extend(np.frombuffer(r["ids"], "<u4").tolist())
