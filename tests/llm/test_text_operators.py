@@ -158,6 +158,17 @@ def test_changed_passages_are_found(spark):
     assert (row["doc_id"], row["other_id"]) == (2, 1) and row["words"] >= 80 and 0.85 < row["similarity"] < 1
 
 
+def test_passages_on_both_sides_of_other_text(spark):
+    a, b = prose(60, 64), prose(60, 65)
+    texts = [(1, f"{a} {prose(100, 66)} {b}"), (2, f"{a} {prose(100, 67)} {b}"), (3, f"{prose(150, 68)} {prose(150, 69)}"),
+             (4, f"{prose(150, 68)} {prose(100, 70)} {prose(150, 69)}")]
+    got = {}
+    for r in passages.shared_passages(table(spark, texts)).collect():
+        raw = dict(texts)[r["doc_id"]].encode()
+        got.setdefault((r["doc_id"], r["other_id"]), set()).add(raw[r["start"]:r["end"]].decode())
+    assert got == {(2, 1): {a, b}, (4, 3): {prose(150, 68), prose(150, 69)}}
+
+
 def test_neighbours_reach_the_exact_ones(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "RANGE", 400)
     x = np.random.default_rng(3).normal(size=(2000, 16)).astype(np.float32)
