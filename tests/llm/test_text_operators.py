@@ -169,6 +169,23 @@ def test_passages_on_both_sides_of_other_text(spark):
     assert got == {(2, 1): {a, b}, (4, 3): {prose(150, 68), prose(150, 69)}}
 
 
+def test_copies_whose_parts_occur_before(spark):
+    """Every part of the copied passage stands in an earlier document, but only the last two share all of it."""
+    words = prose(60, 300).split()
+    part = lambda n: " ".join(words[7 * (n % 8):7 * (n % 8) + 14])
+    texts = [(n, f"{prose(40, 1000 + n)} {part(n)} {prose(40, 2000 + n)}") for n in range(40)] \
+        + [(50 + n, f"{prose(40, 3000 + 2 * n)} {' '.join(words)} {prose(40, 3001 + 2 * n)}") for n in range(2)]
+    (row,) = passages.shared_passages(table(spark, texts)).collect()
+    assert (row["doc_id"], row["other_id"], row["words"], row["similarity"]) == (51, 50, 60, 1.0)
+
+
+def test_passages_of_one_document(spark):
+    """A passage that comes twice is found; a phrase that comes twice doesn't match the text around it with itself."""
+    texts = [(1, f"{prose(60, 80)} {prose(9, 81)} {prose(60, 80)}"), (2, f"{prose(40, 82)} {prose(25, 83)} {prose(12, 84)} {prose(25, 83)} {prose(40, 85)}")]
+    (row,) = passages.shared_passages(table(spark, texts)).collect()
+    assert (row["doc_id"], row["other_id"], row["words"], row["other_start"]) == (1, 1, 60, 0) and row["start"] > row["other_end"]
+
+
 def test_neighbours_reach_the_exact_ones(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "RANGE", 400)
     x = np.random.default_rng(3).normal(size=(2000, 16)).astype(np.float32)
