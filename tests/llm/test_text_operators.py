@@ -158,6 +158,19 @@ def test_changed_passages_are_found(spark):
     assert (row["doc_id"], row["other_id"]) == (2, 1) and row["words"] >= 80 and 0.85 < row["similarity"] < 1
 
 
+def test_passages_with_many_changes(spark):
+    """Copies with every fifth word changed, and with a tenth to a fifth of the words changed anywhere."""
+    texts = []
+    for n in range(120):
+        words, r = prose(60, 4000 + n).split(), random.Random(n)
+        gone = range(4, 60, 5) if n % 3 == 0 else r.sample(range(60), r.randint(6, 12))
+        texts += [(n, f"{prose(40, 5000 + n)} {' '.join(words)} {prose(40, 6000 + n)}"),
+                  (1000 + n, f"{prose(40, 7000 + n)} {' '.join(f'new{i}' if i in gone else w for i, w in enumerate(words))} {prose(40, 8000 + n)}")]
+    got = {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(table(spark, texts)).collect()}
+    assert got <= {(1000 + n, n) for n in range(120)}
+    assert len(got) >= 0.95 * 120, len(got)
+
+
 def test_passages_on_both_sides_of_other_text(spark):
     a, b = prose(60, 64), prose(60, 65)
     texts = [(1, f"{a} {prose(100, 66)} {b}"), (2, f"{a} {prose(100, 67)} {b}"), (3, f"{prose(150, 68)} {prose(150, 69)}"),
