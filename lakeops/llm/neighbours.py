@@ -2,7 +2,8 @@
 
 Vectors are projected to a few random directions and ordered along a Hilbert curve, several times with other
 directions and shifts. Each ordering is cut into ranges of equal size; a query is compared with all vectors in its
-own range and the two beside it, and the best of all orderings remain. Equal vectors are searched once: they share
+own range and those beside it, and the best of all orderings remain. How many ranges that takes is read from the
+exact neighbours of some queries, so the share found doesn't fall as a table grows. Equal vectors are searched once: they share
 their neighbours, and only the few with the smallest ids can be among anyone's nearest.
 """
 
@@ -26,6 +27,9 @@ BITS = 4
 RANGE = 5000
 #: Ranges of a curve at most, which bounds their shared limits; ranges grow beyond.
 MOST_RANGES = 20_000
+#: Queries whose exact neighbours are looked up, and the share of these that the ranges must hold.
+SAMPLE = 256
+FOUND = 0.93
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -68,6 +72,26 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     return np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
 
 
+def exact(held: DataFrame, queries: np.ndarray, k: int) -> DataFrame:
+    """query (row of ``queries``), score and id of the ``k`` rows of ``held`` with the largest inner products."""
+    shared = held.sparkSession.sparkContext.broadcast(queries)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top, ids = np.zeros((len(queries), 0)), np.zeros((len(queries), 0), dtype=np.int64)
+        for b in batches:
+            if len(b):
+                block = b.column(1).flatten().to_numpy(zero_copy_only=False).reshape(len(b), -1).astype(np.float64)
+                scores = shared.value @ block.T
+                there = np.broadcast_to(b.column(0).to_numpy(), scores.shape)
+                top, ids = best(np.hstack([top, scores]), np.hstack([ids, there]), k)
+        query = np.repeat(np.arange(len(top)), top.shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(top.ravel()), pa.array(ids.ravel())], ["query", "score", "id"])
+
+    order = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+    return held.select("id", "embedding").mapInArrow(scan, "query bigint, score double, id bigint") \
+        .withColumn("rank", order).filter(F.col("rank") <= k).drop("rank")
+
+
 def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     """The ``k`` rows of ``vectors`` (vec_id, embedding) with the largest inner product, for each query.
 
@@ -122,9 +146,28 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
             out[mine] = np.searchsorted(cuts, key.to_numpy()[mine], side="right")
         return pd.Series(out)
 
+    def ranges_beside() -> int:
+        """How many ranges on either side of a query's hold the wanted share of the neighbours of some queries."""
+        some = asking.dropDuplicates(["vector"]).orderBy("vector").limit(SAMPLE).collect()
+        if ranges <= 3 or not some:
+            return 1
+        pairs = [(r["query"], r["id"]) for r in exact(held, np.array([r["embedding"] for r in some], dtype=np.float64), k + 1).collect()]
+        ids = vectors.sparkSession.createDataFrame([(i,) for i in {i for _, i in pairs}], "id bigint")
+        near = held.join(F.broadcast(ids), "id").dropDuplicates(["id"]).collect()
+
+        def parts(rows: list) -> np.ndarray:
+            low = np.array([r["vector"] % (1 << 31) for r in rows])
+            keys = curve_keys(np.array([r["embedding"] for r in rows], dtype=np.float64), scale) << 31 | low[:, None]
+            return np.stack([np.searchsorted(limits[c], keys[:, c], side="right") for c in range(CURVES)], axis=1)
+
+        own, place, there = parts(some), {r["id"]: n for n, r in enumerate(near)}, parts(near)
+        apart = sorted(int(np.abs(own[q] - there[place[i]]).min()) for q, i in pairs if i != some[q]["vec_id"])
+        return max(1, apart[int(np.ceil(FOUND * len(apart))) - 1]) if apart else 1
+
+    beside = ranges_beside()
     in_ranges = lambda rows: rows.select("curve", range_of("curve", "key").alias("part"), "id", "embedding")
     asked = in_ranges(on_curves(asking.dropDuplicates(["vector"]).withColumn("id", F.col("vector")))) \
-        .withColumn("part", F.explode(F.array(*(F.col("part") + d for d in (-1, 0, 1))))) \
+        .withColumn("part", F.explode(F.sequence(F.col("part") - beside, F.col("part") + beside))) \
         .filter((F.col("part") >= 0) & (F.col("part") < ranges))
     rows = in_ranges(placed).withColumn("query", F.lit(0)).unionByName(asked.withColumn("query", F.lit(1)))
 
@@ -163,8 +206,11 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     found = rows.select("curve", "part", "query", "id", "embedding").repartition("curve", "part") \
         .sortWithinPartitions("curve", "part", F.desc("query")) \
         .mapInArrow(search, "vector bigint, found array<struct<score:double,vec_id:bigint>>")
-    ranked = found.groupBy("vector").agg(F.flatten(F.collect_list("found")).alias("found")).select("vector", F.slice(F.array_sort(
-        F.array_distinct(F.transform("found", lambda f: F.struct((-f["score"]).alias("minus"), f["vec_id"].alias("vec_id"))))), 1, k + 1).alias("found"))
+    # Curves may give one pair scores that differ in the last bits, so ids tell which candidates are the same.
+    ranked = found.groupBy("vector").agg(F.flatten(F.collect_list("found")).alias("found")) \
+        .withColumn("found", F.array_sort(F.transform("found", lambda f: F.struct((-f["score"]).alias("minus"), f["vec_id"].alias("vec_id"))))) \
+        .withColumn("ids", F.slice(F.array_distinct(F.col("found.vec_id")), 1, k + 1)) \
+        .select("vector", F.transform("ids", lambda i: F.element_at(F.filter("found", lambda f: f["vec_id"] == i), 1)).alias("found"))
     others = F.slice(F.filter("found", lambda f: f["vec_id"] != F.col("query_id")), 1, k)
     return asking.select(F.col("vec_id").alias("query_id"), "vector").distinct().join(ranked, "vector") \
         .select("query_id", F.posexplode(others).alias("at", "f")).select(

@@ -217,6 +217,20 @@ def test_neighbours_reach_the_exact_ones(spark, monkeypatch):
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_neighbours_in_a_table_of_many_ranges(spark, monkeypatch):
+    """One range on either side of a query's holds a few hundredths of the table on all curves together."""
+    monkeypatch.setattr(neighbours, "RANGE", 40)
+    x = np.random.default_rng(6).normal(size=(20_000, 16)).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = {}
+    for r in neighbours.nearest(rows, every=50, k=10).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    scores = x[::50].astype(float) @ x.T.astype(float)
+    scores[np.arange(400), np.arange(0, 20_000, 50)] = -np.inf
+    found = sum(len(got[50 * n] & set(order[:10].tolist())) for n, order in enumerate(np.argsort(-scores, axis=1)))
+    assert found / 4000 >= 0.9, found
+
+
 def test_equal_vectors_rank_by_id(spark, monkeypatch):
     """A third of the rows share one vector; each of them finds the smallest other ids."""
     monkeypatch.setattr(neighbours, "RANGE", 200)
