@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm import (decontamination, line_dedup, neighbours, packing, passages, quality, repeats, secrets, simhash,
-                         toxicity)
+from lakeops.llm import (chat, clusters, decontamination, line_dedup, neighbours, packing, passages, quality, repeats, search,
+                         secrets, simhash, toxicity)
 from lakeops.sources.tables import table_path
 
 
@@ -112,3 +112,31 @@ def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest(read(spark, data_dir, "embeddings"), every=20, k=20)
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that suit each benchmark item best by their words."""
+    return search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=10)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the spread of its cluster and of all, and a digest of its centroid."""
+    whole = clusters.integer_vectors(read(spark, data_dir, "embeddings"), width=64, scale=1024)
+    found, centroids = clusters.cluster(whole, k=8, rounds=10)
+    spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    spread = spread.crossJoin(F.broadcast(spread.agg(F.sum("cluster_inertia").alias("inertia"))))
+    digests = spark.createDataFrame([(n, clusters.centroid_hash(c)) for n, c in enumerate(centroids)], "cluster int, centroid_sha256 string")
+    return found.join(F.broadcast(spread.join(F.broadcast(digests), "cluster")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Conversations written as training text, read back: their turns, and what a model learns to say."""
+    found = chat.format_conversations(conversations).withColumn("whole", chat.formatted(F.col("segments")))
+    found = found.withColumn("turns", chat.turns(F.col("whole")))
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learnt = chat.unescape(chat.formatted(F.filter("segments", lambda s: s["loss"])))
+    return found.withColumn("learnt", learnt).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("whole").cast("long").alias("formatted_chars"))
