@@ -7,23 +7,34 @@ and the finished conversation is parsed and compared once more. All of it is col
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Marks: user turns stand in [INST] ... [/INST], all others end with </s>, and roles other than user and
-# assistant are named between [ROLE] and [SAYS].
-MARK = r"(<|\[)(%s(?:/?INST\]|ROLE\]|SAYS\]|/s>))"
-BARE, ANY, ESCAPED = MARK % "", MARK % r"\\*", MARK.replace("(%s", r"\\(\\*")
-TURN_END = r"(?<=\[/INST\]|</s>)"
+#: User turns stand in [INST] ... [/INST], all others end with </s>, and roles other than user and assistant are
+#: named between [ROLE] and [SAYS].
+MARKS = ("[INST]", "[/INST]", "[ROLE]", "[SAYS]", "</s>")
+# Marks with any number of backslashes after their first character, and with one at least.
+ESCAPABLE = r"([\[<])(\\*(?:/?INST\]|ROLE\]|SAYS\]|/s>))"
+ESCAPED = r"([\[<])\\(\\*(?:/?INST\]|ROLE\]|SAYS\]|/s>))"
+# After a closing mark; the single character comes first because it is quick to rule out.
+TURN_END = r"(?<=[\]>])(?<=\[/INST\]|</s>)"
 
 
 def escape(text: Column) -> Column:
     """``text`` with one more backslash inside every mark, so that none is left bare."""
-    return F.regexp_replace(text, ANY, r"$1\\$2")
+    return F.regexp_replace(text, ESCAPABLE, r"$1\\$2")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, ESCAPED, "$1$2")
+    return F.when(F.contains(text, F.lit("\\")), F.regexp_replace(text, ESCAPED, "$1$2")).otherwise(text)
+
+
+def bare(text: Column) -> Column:
+    """True where ``text`` holds a mark that is not escaped."""
+    return reduce(or_, (F.contains(text, F.lit(mark)) for mark in MARKS))
 
 
 def written(role: Column, text: Column) -> Column:
@@ -49,8 +60,7 @@ def turns(text: Column) -> Column:
         user = F.substring(turn, F.lit(8), F.length(turn) - 15)
         found = F.when(turn.startswith("[INST] ") & turn.endswith(" [/INST]"), F.struct(F.lit("user").alias("role"), user.alias("text"))) \
             .when(turn.endswith("</s>"), F.coalesce(named, F.struct(F.lit("assistant").alias("role"), body.alias("text"))))
-        whole = ~F.concat(found["role"], F.lit(" "), found["text"]).rlike(BARE)
-        return F.when(whole, F.struct(unescape(found["role"]).alias("role"), unescape(found["text"]).alias("text")))
+        return F.when(~bare(found["role"]) & ~bare(found["text"]), F.struct(unescape(found["role"]).alias("role"), unescape(found["text"]).alias("text")))
 
     return F.transform(F.filter(F.split(text, TURN_END), lambda turn: turn != ""), read)
 
