@@ -52,17 +52,27 @@ def formatted(segments: Column) -> Column:
 
 def turns(text: Column) -> Column:
     """Roles and texts of a formatted conversation; null in place of a turn that breaks the grammar."""
+    def opened(turn: Column) -> Column:
+        user = turn.startswith("[INST] ") & turn.endswith(" [/INST]")
+        length = F.length(turn)
+        return F.when(user, F.struct(F.lit("user").alias("role"), F.substring(turn, F.lit(8), length - 15).alias("text"))) \
+            .when(turn.endswith("</s>"), F.struct(F.lit("assistant").alias("role"), F.substring(turn, F.lit(1), length - 4).alias("text")))
+
+    def named(turn: Column) -> Column:
+        said = F.locate("[SAYS]", turn["text"])
+        return F.when(turn["text"].startswith("[ROLE]") & (said > 0), F.struct(
+            F.substring(turn["text"], F.lit(7), said - 7).alias("role"),
+            F.substring(turn["text"], said + 6, F.length(turn["text"])).alias("text"))).otherwise(turn)
+
     def read(turn: Column) -> Column:
-        body = F.substring(turn, F.lit(1), F.length(turn) - 4)
-        said = F.locate("[SAYS]", body)
-        named = F.when(body.startswith("[ROLE]") & (said > 0), F.struct(
-            F.substring(body, F.lit(7), said - 7).alias("role"), F.substring(body, said + 6, F.length(body)).alias("text")))
-        user = F.substring(turn, F.lit(8), F.length(turn) - 15)
-        found = F.when(turn.startswith("[INST] ") & turn.endswith(" [/INST]"), F.struct(F.lit("user").alias("role"), user.alias("text"))) \
-            .when(turn.endswith("</s>"), F.coalesce(named, F.struct(F.lit("assistant").alias("role"), body.alias("text"))))
-        return F.when(~bare(found["role"]) & ~bare(found["text"]), F.struct(unescape(found["role"]).alias("role"), unescape(found["text"]).alias("text")))
-
-    return F.transform(F.filter(F.split(text, TURN_END), lambda turn: turn != ""), read)
+        return F.when(~bare(turn["role"]) & ~bare(turn["text"]),
+                      F.struct(unescape(turn["role"]).alias("role"), unescape(turn["text"]).alias("text")))
+
+    # One pass for each step, since a lambda computes anew whatever it names twice.
+    found = F.filter(F.split(text, TURN_END), lambda turn: turn != "")
+    for step in (opened, named, read):
+        found = F.transform(found, step)
+    return found
 
 
 def format_conversations(messages: DataFrame) -> DataFrame:
