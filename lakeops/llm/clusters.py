@@ -42,8 +42,7 @@ def loosening(old: np.ndarray, new: np.ndarray, radius: np.ndarray) -> np.ndarra
     """For each cluster, the most that any other centroid's move brings it nearer to a point of the cluster's sphere.
 
     Seen from the middle of a move of length d, a point at the angle t to the move's direction gains d * cos(t) at
-    most. The sphere spans asin(radius / distance) to each side of its centre. The result is negative if all moves
-    lead away.
+    most, and nothing beyond a right angle. The sphere spans asin(radius / distance) to each side of its centre.
     """
     move = (new - old).astype(float)
     length = np.sqrt((move ** 2).sum(axis=1))
@@ -52,9 +51,9 @@ def loosening(old: np.ndarray, new: np.ndarray, radius: np.ndarray) -> np.ndarra
     scale = np.maximum(distance * length, 1e-300)
     angle = np.arccos(np.clip((away * move[None]).sum(axis=2) / scale, -1, 1))
     spread = np.arcsin(np.clip(radius[:, None] / np.maximum(distance, 1e-300), 0, 1))
-    gain = length * np.where(radius[:, None] < distance, np.cos(np.maximum(angle - spread, 0)), 1)
-    np.fill_diagonal(gain, -np.inf)
-    return gain.max(axis=1) if len(old) > 1 else np.zeros(1)
+    gain = length * np.where(radius[:, None] < distance, np.cos(np.clip(angle - spread, 0, np.pi / 2)), 1)
+    np.fill_diagonal(gain, 0)
+    return gain.max(axis=1)
 
 
 def squared(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
