@@ -12,12 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeops.operators import clusters as C
 from lakeops.operators import events as E
 from lakeops.operators import jobs as J
 from lakeops.operators.models import failure_model, usage_segments
 from lakeops.operators import usage as U
 from lakeops.operators.medallion import silver_from_bronze
 from lakeops.operators.quality import column_profile
+from lakeops.operators.refunds import match_refunds
 from lakeops.session import fresh_dir
 from lakeops.sources import inventory as inv
 from lakeops.sources import tables
@@ -253,3 +255,18 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
 def stalled_jobs(spark: SparkSession, data_dir: str, as_of=None, factor: float = 3, min_runs: int = 10) -> DataFrame:
     runs = _runs(spark, data_dir)
     return J.stalled_jobs(runs, as_of or runs_end_instant(runs), factor, min_runs)
+
+
+def run_cost_attribution(spark: SparkSession, data_dir: str, rate: float = 0.20) -> DataFrame:
+    """DBUs of each job run, from the metered hours of the cluster it ran on."""
+    return C.run_costs(_runs(spark, data_dir), tables.job_cluster_hours(spark, data_dir), rate)
+
+
+def cluster_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and failures before and after each change of a cluster's settings."""
+    return C.change_impact(tables.cluster_history(spark, data_dir), _runs(spark, data_dir))
+
+
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which purchases each refund reverses, oldest first, and which refunds no purchase covers."""
+    return match_refunds(silver(spark, data_dir))

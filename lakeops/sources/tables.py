@@ -67,12 +67,37 @@ INVENTORY_EXPORTS_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+CLUSTER_HISTORY_SCHEMA = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("workspace_id", T.LongType()),
+    T.StructField("cluster_id", T.StringType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("change", T.StringType()),
+    T.StructField("node_type_id", T.StringType()),
+    T.StructField("spark_version", T.StringType()),
+    T.StructField("num_workers", T.IntegerType()),
+    T.StructField("autoscale_min_workers", T.IntegerType()),
+    T.StructField("autoscale_max_workers", T.IntegerType()),
+    T.StructField("autotermination_minutes", T.IntegerType()),
+])
+
+JOB_CLUSTER_HOURS_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("workspace_id", T.LongType()),
+    T.StructField("cluster_id", T.StringType()),
+    T.StructField("usage_start_time", T.TimestampType()),
+    T.StructField("usage_end_time", T.TimestampType()),
+    T.StructField("usage_quantity", T.DoubleType()),
+])
+
 SCHEMAS = {
     "raw_events": RAW_EVENTS_SCHEMA,
     "billing_usage": BILLING_USAGE_SCHEMA,
     "job_runs": JOB_RUNS_SCHEMA,
     "workspaces": WORKSPACES_SCHEMA,
     "inventory_exports": INVENTORY_EXPORTS_SCHEMA,
+    "cluster_history": CLUSTER_HISTORY_SCHEMA,
+    "job_cluster_hours": JOB_CLUSTER_HOURS_SCHEMA,
 }
 
 
@@ -103,3 +128,11 @@ def workspaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "inventory_exports")
+
+
+def cluster_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "cluster_history")
+
+
+def job_cluster_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "job_cluster_hours")

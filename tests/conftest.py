@@ -13,7 +13,8 @@ import pytest
 
 from lakeops.session import build_session
 
-TABLES = ["raw_events", "billing_usage", "job_runs", "workspaces", "inventory_exports"]
+TABLES = ["raw_events", "billing_usage", "job_runs", "workspaces", "inventory_exports", "cluster_history",
+          "job_cluster_hours"]
 
 
 def data_root() -> str:

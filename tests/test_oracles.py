@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from lakeops.operators import clusters as C
 from lakeops.operators import events as E
 from lakeops.operators import jobs as J
 from lakeops.operators import medallion as M
@@ -58,6 +59,8 @@ CASES = {
     "inventory_clusters": (A.inventory_clusters, I.INVENTORY_CLUSTERS_SQL, False),
     "inventory_policies": (A.inventory_policies, I.INVENTORY_POLICIES_SQL, False),
     "inventory_load_errors": (A.inventory_load_errors, I.INVENTORY_LOAD_ERRORS_SQL, False),
+    "run_cost_attribution": (R.run_cost_attribution, C.RUN_COSTS_SQL, False),
+    "cluster_change_impact": (R.cluster_change_impact, C.CHANGE_IMPACT_SQL, False),
     "idle_cluster_risk": (A.idle_cluster_risk, I.IDLE_CLUSTER_RISK_SQL, False),
 }
 
