@@ -13,4 +13,11 @@ Layout:
 * ``streaming`` - Structured Streaming jobs with checkpointed, exactly-once sinks
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks travel with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

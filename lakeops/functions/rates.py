@@ -12,10 +12,22 @@ EXACT = "decimal(18,6)"
 EXACT_TOTAL = "decimal(38,6)"
 
 
+def _total(c) -> Column:
+    """Exact sum as decimal(38,6).
+
+    Values of 10^12 and above don't fit the quick type and are summed beside the others. Those that no decimal
+    holds (10^32 and above, infinite, not a number) are left out instead of stopping the job.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    quick = col.try_cast(EXACT)
+    large = F.try_sum(F.when(quick.isNull(), col.try_cast(EXACT_TOTAL)))
+    usual = F.sum(quick)
+    return F.coalesce(F.try_add(usual, large), usual, large).cast(EXACT_TOTAL)
+
+
 def exact_sum(c) -> Column:
     """Exact sum of a double column holding at most six decimals, as a double."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(EXACT)).cast("double")
+    return _total(c).cast("double")
 
 
 def exact_total_sum(c) -> Column:
@@ -25,8 +37,8 @@ def exact_total_sum(c) -> Column:
 
 
 def exact_sum_decimal(c) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(EXACT))
+    """The same sum as a decimal that leaves room for a price; null if it needs more than 22 digits before the point."""
+    return _total(c).try_cast("decimal(28,6)")
 
 
 def money_round(decimal_col: Column, places: int = 2) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeops.functions.rates import EXACT, exact_sum
+from lakeops.functions.rates import EXACT_TOTAL, exact_sum
 from lakeops.functions.text import canonical_text
 from lakeops.functions.timeparse import ISO_INSTANT_PATTERN, iso_instant, week_start, written_date
 from lakeops.operators.medallion import EVENT_COLUMNS
@@ -208,7 +208,7 @@ def user_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "user_id", at.alias("first"), at.alias("last"), F.floor(at / F.lit(86_400_000_000)).alias("day"), F.lit(1).alias("events"),
         F.coalesce((F.col("event_type") == "add_to_cart").cast("int"), F.lit(0)).alias("cart_events"),
         F.coalesce(is_purchase.cast("int"), F.lit(0)).alias("purchases"),
-        F.when(is_purchase, F.col("amount")).otherwise(0.0).cast(EXACT).alias("purchase_amount"))
+        F.when(is_purchase, F.col("amount")).otherwise(0.0).try_cast(EXACT_TOTAL).alias("purchase_amount"))
     return _visits(_visits(rows, ["user_id", "day"], gap), ["user_id"], gap).select(
         "user_id", F.timestamp_micros("first").alias("session_start"), F.timestamp_micros("last").alias("session_end"),
         "events", "cart_events", "purchases", F.col("purchase_amount").cast("double").alias("purchase_amount"))

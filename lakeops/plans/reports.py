@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeops.functions.timeparse import utc_date
 from lakeops.operators import clusters as C
 from lakeops.operators import events as E
 from lakeops.operators import jobs as J
 from lakeops.operators.models import failure_model, usage_segments
 from lakeops.operators import usage as U
 from lakeops.operators.medallion import silver_from_bronze
+from lakeops.operators.patterns import change_points, co_failing
 from lakeops.operators.quality import column_profile
 from lakeops.operators.refunds import match_refunds
 from lakeops.session import fresh_dir
@@ -29,18 +31,30 @@ METERED_SINCE = dt.date(2024, 9, 1)
 RAW_PROFILE_COLUMNS = ["id", "user_id", "event_type", "amount", "ts", "received_at"]
 
 
+def last_day(dates: DataFrame, gap: int = 30) -> dt.date | None:
+    """The last day of the stretch that holds most of ``dates`` (one column ``day``), where over ``gap`` days without any end a stretch.
+
+    So a record dated years ahead doesn't move the end of the data. Rows are counted by day first.
+    """
+    days = dates.filter("day is not null").groupBy("day").agg(F.count("*").alias("n"))
+    order = Window.orderBy("day")
+    begins = F.coalesce(F.datediff("day", F.lag("day").over(order)) > gap, F.lit(True)).cast("int")
+    stretches = days.withColumn("begins", begins).withColumn("stretch", F.sum("begins").over(order))
+    row = stretches.groupBy("stretch").agg(F.sum("n").alias("n"), F.max("day").alias("last")).orderBy(F.desc("n"), F.desc("last")).first()
+    return row["last"] if row else None
+
+
 def usage_end_date(usage: DataFrame) -> dt.date:
-    """The day after the latest usage date (one scalar)."""
-    last = usage.agg(F.max("usage_date")).first()[0]
-    return (last or dt.date.today()) + dt.timedelta(days=1)
+    """The day after the latest usage date, strays aside (one scalar)."""
+    return (last_day(usage.select(F.col("usage_date").alias("day"))) or dt.date.today()) + dt.timedelta(days=1)
 
 
 def runs_end_instant(runs: DataFrame) -> dt.datetime:
-    """Midnight UTC after the latest run start (one scalar)."""
-    last = runs.agg(F.max(F.unix_micros("start_time"))).first()[0]
+    """Midnight UTC after the latest run start, strays aside (one scalar)."""
+    last = last_day(runs.select(utc_date("start_time").alias("day")))
     if last is None:
         return dt.datetime.now(dt.timezone.utc)
-    day = dt.datetime.fromtimestamp(last / 1e6, dt.timezone.utc).date() + dt.timedelta(days=1)
+    day = last + dt.timedelta(days=1)
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
 
@@ -270,3 +284,13 @@ def cluster_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which purchases each refund reverses, oldest first, and which refunds no purchase covers."""
     return match_refunds(silver(spark, data_dir))
+
+
+def co_failing_jobs(spark: SparkSession, data_dir: str, min_hours: int = 2, share: float = 0.1) -> DataFrame:
+    """Groups of jobs that keep failing within the same hour."""
+    return co_failing(_runs(spark, data_dir), min_hours, share)
+
+
+def usage_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a workspace's compute usage moves to a new level and stays there."""
+    return change_points(_usage(spark, data_dir))
