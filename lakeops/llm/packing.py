@@ -1,7 +1,7 @@
 """Documents packed into training sequences of a fixed length, with as little padding as possible.
 
-Texts are tokenised where they are read and packed in the same task, in groups of a few thousand
-pieces, so no text or token crosses the network. Each group starts from a best-fit packing. A local
+Texts are tokenised where they are read. Their pieces are then spread evenly over tasks, so that long and short ones
+meet however the table is stored, and packed in groups of a few thousand. Each group starts from a best-fit packing. A local
 search then takes the emptiest sequence and moves its pieces elsewhere, or exchanges one of them for
 one or two smaller pieces of a fuller sequence. Every step raises the sum of squared fills, so the
 search ends, and sequences that run empty are dropped.
@@ -10,8 +10,9 @@ search ends, and sequences that run empty are dropped.
 from __future__ import annotations
 
 import base64
+import re
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern above understands it, in runs that it would search in too many steps.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Pieces that are packed together. More pad less and take more memory: up to 4 bytes a token.
 GROUP = 4096
 
@@ -35,6 +38,21 @@ def encoder(ranks: bytes, added: dict[str, int]) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs})
 
 
+def token_ids(text: str, tokens: tiktoken.Encoding, added: Iterable[str]) -> list[int]:
+    """Ids of ``text``, with very long runs of white space encoded apart.
+
+    The pattern takes such a run in one piece, but for its last character if a word follows.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        ends = run.end() == len(text) or any(text.startswith(t, run.end()) for t in added)
+        last = run.end() if ends else run.end() - 1
+        ids += tokens.encode(text[at:run.start()], allowed_special="all")
+        ids += tokens._encode_single_piece(text[run.start():last].encode())
+        at = last
+    return ids + tokens.encode(text[at:], allowed_special="all")
+
+
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     """Largest first, each into the fullest bin that has room. Returns the indexes in each bin."""
     bins: list[list[int]] = []
@@ -144,37 +162,56 @@ def pack(docs: DataFrame, ranks: bytes, length: int = 2048, separator: int = 0,
     the piece's place in its sequence, without gaps from 0. Repeated rows are packed once each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    added = added or {}
+    types = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    names, kinds = zip(*(c.split() for c in PIECES.split(", ")))
+    # Two bytes hold an id of most vocabularies on the way to the task that packs it.
+    short = max([separator, *added.values(), *(int(line.split()[1]) for line in ranks.splitlines() if line)]) < 1 << 16
+    width = np.dtype("<u2" if short else "<u4")
+
+    def table(rows: list[tuple], columns: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, types[k]) for c, k in zip(zip(*rows), kinds)], names[:columns])
+
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = encoder(shared.value, added)
+        for batch in batches:
+            rows = []
+            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = np.array([*token_ids(body.as_py() or "", tokens, added), separator], dtype=width)
+                cuts = [0, *range(len(ids) % length or length, len(ids), length), len(ids)]
+                for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
+                    rows.append((doc, piece, start, end - start, ids[start:end].tobytes()))
+                if len(rows) >= GROUP:
+                    yield table(rows, 5)
+                    rows = []
+            if rows:
+                yield table(rows, 5)
 
     def place(group: list[tuple], sequence: int) -> tuple[pa.RecordBatch, int]:
-        sizes = [len(p[3]) // 4 for p in group]
+        sizes = [p[3] for p in group]
         rows = []
         for members in improve(best_fit(sizes, length), sizes, length):
             offset = 0
             for i in members:
-                doc, piece, start, ids = group[i]
-                rows.append((doc, piece, start, sizes[i], ids, sequence, offset))
+                *piece, ids = group[i]
+                rows.append((*piece, np.frombuffer(ids, dtype=width).astype("<u4").tobytes(), sequence, offset))
                 offset += sizes[i]
             sequence += 1
-        names, kinds = zip(*(c.split() for c in PIECES.split(", ")))
-        types = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
-        return pa.RecordBatch.from_arrays([pa.array(c, types[k]) for c, k in zip(zip(*rows), kinds)], names), sequence
+        return table(rows, 7), sequence
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(shared.value, added or {})
         # Sequence numbers of a task begin at a multiple of 2^33, so tasks never share one.
         sequence, group = TaskContext.get().partitionId() << 33, []
         for batch in batches:
-            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*tokens.encode(body.as_py() or "", allowed_special="all"), separator], dtype="<u4").tobytes()
-                total = len(ids) // 4
-                cuts = [0, *range(total % length or length, total, length), total]
-                for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
-                    group.append((doc, piece, start, ids[4 * start:4 * end]))
-                    if len(group) == GROUP:
-                        out, sequence = place(group, sequence)
-                        group = []
-                        yield out
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                group.append(row)
+                if len(group) == GROUP:
+                    out, sequence = place(group, sequence)
+                    group = []
+                    yield out
         if group:
             yield place(group, sequence)[0]
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, PIECES)
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    pieces = texts.mapInArrow(tokenise, ", ".join(PIECES.split(", ")[:5]))
+    return pieces.hint("rebalance").mapInArrow(run, PIECES)

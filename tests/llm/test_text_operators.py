@@ -113,6 +113,25 @@ def test_packing_is_exact_and_dense(spark):
     assert max(fill.values()) <= 512 and sum(fill.values()) >= 0.98 * 512 * len(fill)
 
 
+def test_packing_takes_very_long_white_space():
+    """The ids are those of the tokenizers library, whatever stands around the run."""
+    from tokenizers import Tokenizer
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokens = packing.encoder(tokenizer_ranks(), added_tokens())
+    for run in (" " * 2_000_000, " \n" * 300_000, "\t" * 20_000 + "\n", "\u3000" * 15_000):
+        for before, after in (("", ""), ("a", "b!"), ("x ", "<|endoftext|>"), ("it's", "'s"), ("<|endoftext|>", "\x1c9")):
+            text = before + run + after
+            assert packing.token_ids(text, tokens, added_tokens()) == plain.encode(text, add_special_tokens=False).ids, (run[:2], before, after)
+
+
+def test_packing_mixes_a_table_stored_by_length(spark):
+    """Long texts fill only with short ones from other partitions."""
+    texts = [(i, prose(330 + i % 40, i)) for i in range(300)] + [(1000 + i, prose(60 + i % 20, i)) for i in range(900)]
+    used = lambda table: packing.pack(table, tokenizer_ranks(), length=1400).agg(F.countDistinct("sequence_id"), F.count_distinct("doc_id")).first()
+    stored, mixed = used(table(spark, texts).repartitionByRange(6, "doc_id")), used(table(spark, texts).coalesce(1))
+    assert stored[1] == mixed[1] == len(texts) and stored[0] <= 1.01 * mixed[0] + 1
+
+
 def test_simhash_groups_equal_all_pairs(spark):
     base = [prose(150, n) for n in range(12)]
     texts = [(i, base[i % 12] + " " + prose(i // 12, i)) for i in range(60)]
