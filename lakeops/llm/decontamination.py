@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeops.llm.grams import WORD_BYTES
+from lakeops.llm.rows import keyed
+from lakeops.session import shared_dir
 
 WINDOW = 10
-#: Characters of benchmark text that one automaton holds; a larger benchmark takes several scans.
-AUTOMATON_CHARS = 20_000_000
+#: Characters of benchmark text that one automaton holds, at some 350 bytes each; a larger benchmark takes several scans.
+AUTOMATON_CHARS = 1_500_000
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 
 HITS = "struct<n_words:bigint,hits:array<struct<item_id:string,first:int,last:int,start:int,end:int>>>"
@@ -85,20 +87,37 @@ def scanner(shared: Broadcast):
 
 
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_words`` and ``hits``: for each item found, runs of hit words and their offsets.
+    """``docs`` (with doc_id) and ``n_words`` and ``hits``: for each item found, runs of hit words and their offsets.
 
     ``benchmark`` has item_id and text. Null texts have no words on either side; rows without an
-    item id still hit, with a null id. The automaton travels to the executors, so its size is bounded:
-    a benchmark above :data:`AUTOMATON_CHARS` is split by item and the texts are scanned once per part.
+    item id still hit, with a null id. Columns of ``docs`` that are called n_words or hits are replaced.
+
+    The automaton travels to the executors, so its size is bounded. A benchmark above :data:`AUTOMATON_CHARS` is split by
+    item and the texts are scanned part by part. What each further part finds is written to shared storage before the
+    next one is built, so a worker never holds two.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter(F.col("text").isNotNull()).distinct()
     size = items.agg(F.coalesce(F.sum(F.length("text") + 1), F.lit(0))).first()[0]
-    parts = max(1, -(-int(size) * 2 // AUTOMATON_CHARS)) if size > AUTOMATON_CHARS else 1
+    parts = max(1, -(-int(size) * 3 // (2 * AUTOMATON_CHARS))) if size > AUTOMATON_CHARS else 1
     sc = docs.sparkSession.sparkContext
-    found = []
-    for part in range(parts):
+
+    def shared(part: int) -> Broadcast:
         chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        found.append(scanner(sc.broadcast(build([tuple(r) for r in chosen.collect()])))(F.col(text)))
-    out = docs.withColumn("__found", F.array(*found))
-    return out.withColumn("n_words", F.col("__found")[0]["n_words"]) \
-        .withColumn("hits", F.flatten(F.transform("__found", lambda f: f["hits"]))).drop("__found")
+        return sc.broadcast(build([tuple(r) for r in chosen.collect()]))
+
+    further = None
+    for part in range(1, parts):
+        shared_dir(docs.sparkSession)
+        automaton = shared(part)
+        found = keyed(docs, text).select("doc_id", "body", scanner(automaton)("text")["hits"].alias("more")) \
+            .filter(F.size("more") > 0).dropDuplicates(["doc_id", "body"]).checkpoint()
+        automaton.destroy()
+        further = found if further is None else further.unionAll(found)
+    out = docs.withColumn("__found", scanner(shared(0))(F.col(text))) \
+        .withColumns({"n_words": F.col("__found.n_words"), "hits": F.col("__found.hits")}).drop("__found")
+    if further is None:
+        return out
+    further = further.groupBy("doc_id", "body").agg(F.flatten(F.collect_list("more")).alias("__more")) \
+        .withColumnsRenamed({"doc_id": "__id", "body": "__body"})
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__body"))
+    return out.join(further, same, "left").withColumn("hits", F.concat("hits", F.coalesce("__more", F.array()))).drop("__id", "__body", "__more")

@@ -96,6 +96,27 @@ def test_benchmark_passages_in_the_original(spark):
     assert spans[9][:2] == (1, 14) and spans[10] == (15, 15, "after") and found["n_words"] == 16
 
 
+@pytest.mark.parametrize("chars", [1_500_000, 300])
+def test_benchmark_hits_equal_brute_force(spark, monkeypatch, chars):
+    """Few different words, so windows overlap and items share them; also with a benchmark of several parts."""
+    monkeypatch.setattr(decontamination, "AUTOMATON_CHARS", chars)
+    r = random.Random(21)
+    text = lambda n: "".join(r.choice(["a", "B", "é", "7"]) + r.choice([" ", "-", "\n"]) for _ in range(n))
+    items = [(n, text(r.choice([3, 11, 14]))) for n in range(40)] + [(None, text(12)), (5, None), (6, "?")]
+    docs = [(n, text(r.randint(0, 60))) for n in range(80)] + [(80, items[1][1]), (80, items[1][1]), (80, items[2][1]), (None, items[3][1] * 2), (81, None)]
+    split = lambda t: re.findall("[0-9a-z\x80-\U0010ffff]+", (t or "").replace("B", "b"))
+    expected = []
+    for doc, t in docs:
+        w, hit = split(t), set()
+        for item, own in items:
+            v = split(own)
+            for window in {tuple(v[i:i + 10]) for i in range(max(1, len(v) - 9))} if v else ():
+                hit |= {(item, k) for i in range(len(w) - len(window) + 1) if tuple(w[i:i + len(window)]) == window for k in range(i, i + len(window))}
+        expected.append((str(doc), len(w), sorted((str(i), k) for i, k in hit)))
+    got = decontamination.with_benchmark_hits(table(spark, docs), benchmark(spark, items)).collect()
+    assert sorted((str(x["doc_id"]), x["n_words"], sorted((str(h["item_id"]), k) for h in x["hits"] for k in range(h["first"], h["last"] + 1))) for x in got) == sorted(expected)
+
+
 def test_packing_is_exact_and_dense(spark):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
