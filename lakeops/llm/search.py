@@ -29,21 +29,25 @@ PAIRS = 500_000
 DOCUMENTS, LENGTH = -2, -1
 
 
+def holders_of_terms(pairs: list[tuple[int, str]]) -> tuple:
+    """What :class:`Terms` needs, as plain objects: executors may not have this package when they receive it."""
+    holders: dict[str, list[int]] = defaultdict(list)
+    for item, term in pairs:
+        holders[term].append(item)
+    automaton = ahocorasick.Automaton()
+    for number, term in enumerate(holders):
+        # One character per byte, as the automaton reads texts.
+        automaton.add_word(f" {term} ".encode().decode("latin-1"), number)
+    automaton.make_automaton()
+    held = np.array([len(items) for items in holders.values()], dtype=np.int64)
+    return automaton, held, np.cumsum(held) - held, np.array([i for items in holders.values() for i in items], dtype=np.int64)
+
+
 class Terms:
     """The terms of a set of items: an automaton over them, and for each term the items that hold it."""
 
-    def __init__(self, pairs: list[tuple[int, str]]):
-        holders: dict[str, list[int]] = defaultdict(list)
-        for item, term in pairs:
-            holders[term].append(item)
-        self.automaton = ahocorasick.Automaton()
-        for number, term in enumerate(holders):
-            # One character per byte, as the automaton reads texts.
-            self.automaton.add_word(f" {term} ".encode().decode("latin-1"), number)
-        self.automaton.make_automaton()
-        self.held = np.array([len(items) for items in holders.values()], dtype=np.int64)
-        self.first = np.cumsum(self.held) - self.held
-        self.items = np.array([i for items in holders.values() for i in items], dtype=np.int64)
+    def __init__(self, automaton: ahocorasick.Automaton, held: np.ndarray, first: np.ndarray, items: np.ndarray):
+        self.automaton, self.held, self.first, self.items = automaton, held, first, items
 
     def count(self, text: str | None) -> tuple[int, Counter]:
         """Number of words in ``text``, and how often each term occurs among them."""
@@ -64,10 +68,10 @@ class Terms:
 def document_counts(docs: DataFrame, shared) -> dict[int, int]:
     """In how many documents each term occurs, with the totals under :data:`DOCUMENTS` and :data:`LENGTH`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
+        terms, held = Terms(*shared.value), Counter()
         for batch in batches:
             for text in batch.column(1):
-                length, found = shared.value.count(text.as_py())
+                length, found = terms.count(text.as_py())
                 held.update(found.keys())
                 held.update({DOCUMENTS: int(length > 0), LENGTH: length})
         yield pa.RecordBatch.from_pydict({"term": pa.array(held.keys(), pa.int64()), "n": pa.array(held.values(), pa.int64())})
@@ -81,7 +85,7 @@ def best_documents(docs: DataFrame, shared, counts: dict[int, int], n_items: int
     weight = {t: math.floor(1000 * math.log((2 * total + 2) / (2 * n + 1))) for t, n in counts.items() if t >= 0}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = shared.value
+        terms = Terms(*shared.value)
         weights = np.array([weight.get(t, 0) for t in range(len(terms.held))], dtype=np.int64)
         best: list[list[tuple]] = [[] for _ in range(n_items)]
         least = np.ones(n_items, dtype=np.int64)
@@ -133,7 +137,7 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10, text: str = "text") -
     for part in range(parts):
         chosen = pairs.filter(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
         numbers = {item: n for n, item in enumerate(dict.fromkeys(r["item_id"] for r in chosen))}
-        shared = sc.broadcast(Terms([(numbers[r["item_id"]], r["term"]) for r in chosen]))
+        shared = sc.broadcast(holders_of_terms([(numbers[r["item_id"]], r["term"]) for r in chosen]))
         best = best_documents(docs, shared, document_counts(docs, shared), len(numbers), k)
         names = docs.sparkSession.createDataFrame([(n, item) for item, n in numbers.items()],
                                                   f"item bigint, item_id {items.schema['item_id'].dataType.simpleString()}")
