@@ -101,22 +101,26 @@ def finished(runs: DataFrame) -> DataFrame:
 
 
 def nearest_rank(df: DataFrame, key: str, value: str, quantiles: dict[str, float]) -> DataFrame:
-    """Exact nearest-rank percentiles of ``value`` per ``key``: the value at rank ceil(q x n).
+    """Exact nearest-rank percentiles of ``value`` (minutes) per ``key``: the value at rank ceil(q x n).
 
-    A key may hold a large share of all rows, so its values are not ranked
-    in one task: they are cut into slices by whole value, each slice is ranked
-    on its own, and a small table of slice sizes turns local ranks into global ones.
+    A key may hold a large share of all rows, so its values are not ranked in one task. Equal values
+    are counted first. Slices then grow with the value: 60 ms wide near zero, a thousandth of the value
+    further up, so a slice of times in microseconds holds few different values however many rows there are.
+    A small table of slice sizes turns ranks within a slice into ranks within the key.
     NULL values are left out of both rank and count.
     """
-    present = df.filter(F.col(value).isNotNull()).select(key, value)
-    sliced = present.withColumn("_slice", F.floor(value))
-    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice", key).orderBy(value)))
-    sizes = local.groupBy("_slice", key).agg(F.count(F.lit(1)).alias("_size"))
+    width = F.log1p(F.abs(F.col(value))) * 1000
+    counted = (df.filter(F.col(value).isNotNull())
+               .groupBy(key, value, (F.signum(value) * F.floor(width)).cast("int").alias("_slice")).agg(F.count("*").alias("_rows")))
+    upto = Window.partitionBy("_slice", key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = counted.withColumn("_local", F.sum("_rows").over(upto))
+    sizes = local.groupBy("_slice", key).agg(F.sum("_rows").alias("_size"))
     before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
                .withColumn("_n", F.sum("_size").over(Window.partitionBy(key))))
     ranked = local.join(offsets, ["_slice", key]).withColumn("_rank", F.col("_offset") + F.col("_local"))
-    picks = [F.max(F.when(F.col("_rank") == F.greatest(F.lit(1), F.ceil(F.lit(q) * F.col("_n"))), F.col(value)))
+    # The first value whose rank reaches the one asked for.
+    picks = [F.min(F.when(F.col("_rank") >= F.greatest(F.lit(1), F.ceil(F.lit(q) * F.col("_n"))), F.col(value)))
              .alias(name) for name, q in quantiles.items()]
     return ranked.groupBy(key).agg(*picks)
 
@@ -189,8 +193,9 @@ def concurrency_peak(runs: DataFrame) -> DataFrame:
     """Peak number of runs executing at one instant, per workspace and UTC day.
 
     Each run [start, end) is cut at midnights into day segments, so a run
-    spanning midnight counts on both days; a sweep over segment starts (+1)
-    and ends (-1), ends first at equal instants, gives the running count.
+    spanning midnight counts on both days. Starts (+1) and ends (-1) are summed per
+    instant, and a sweep over each minute gives its highest count. Only the minutes of a
+    day are then read in order, so a busy workspace's day is spread over many tasks.
     """
     spans = (current_runs(runs)
              .filter(F.col("end_time").isNotNull() & (F.col("end_time") > F.col("start_time")))
@@ -201,13 +206,17 @@ def concurrency_peak(runs: DataFrame) -> DataFrame:
     seg = days.select("workspace_id", "day",
                       F.greatest("start_time", day_start).alias("s"),
                       F.least("end_time", day_start + F.expr("INTERVAL 1 DAY")).alias("e"))
-    events = seg.select("workspace_id", "day", F.inline(F.array(
-        F.struct(F.col("s").alias("t"), F.lit(1).alias("delta")),
-        F.struct(F.col("e").alias("t"), F.lit(-1).alias("delta")))))
-    w = (Window.partitionBy("workspace_id", "day").orderBy("t", "delta")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (events.withColumn("_open", F.sum("delta").over(w))
-            .groupBy("workspace_id", "day").agg(F.max("_open").cast("long").alias("peak"))
+    changes = (seg.select("workspace_id", "day", F.inline(F.array(
+        F.struct(F.unix_micros("s").alias("t"), F.lit(1).alias("delta")),
+        F.struct(F.unix_micros("e").alias("t"), F.lit(-1).alias("delta")))))
+        .groupBy("workspace_id", "day", "t", F.floor(F.col("t") / 60_000_000).alias("minute")).agg(F.sum("delta").alias("delta")))
+    sweep = (Window.partitionBy("workspace_id", "day", "minute").orderBy("t")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    minutes = (changes.withColumn("open", F.sum("delta").over(sweep))
+               .groupBy("workspace_id", "day", "minute").agg(F.max("open").alias("open"), F.sum("delta").alias("delta")))
+    earlier = Window.partitionBy("workspace_id", "day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    return (minutes.withColumn("open", F.col("open") + F.coalesce(F.sum("delta").over(earlier), F.lit(0)))
+            .groupBy("workspace_id", "day").agg(F.max("open").alias("peak"))
             .filter(F.col("peak") >= 1))
 
 

@@ -88,6 +88,38 @@ def test_nearest_rank_on_a_hot_key(spark):
     assert 3 not in got
 
 
+def test_ranks_of_short_and_negative_times(spark):
+    """A busy job: all values lie under a minute, many are equal, and some runs end before they start."""
+    import math
+    import random
+    rng = random.Random(6)
+    values = [rng.choice([0.25, 0.0, -0.5, rng.random(), -rng.random() * 40, rng.random() * 1e-4]) for _ in range(6000)]
+    df = spark.createDataFrame([(None, v) for v in values], "k long, v double").repartition(16).fillna(1, "k")
+    asked = {"low": 0.0001, "p10": 0.1, "p50": 0.5, "p77": 0.77, "top": 1.0}
+    (got,) = J.nearest_rank(df, "k", "v", asked).collect()
+    for name, q in asked.items():
+        assert got[name] == sorted(values)[max(1, math.ceil(q * len(values))) - 1]
+
+
+def test_concurrency_of_a_busy_day_matches_a_sweep(spark):
+    """Runs that touch, cross minutes and cross midnight; ends come before starts at the same instant."""
+    import random
+    rng = random.Random(8)
+    rows = []
+    for i in range(3000):
+        start = T + dt.timedelta(hours=23, seconds=rng.randint(0, 7200))
+        rows.append((1, 1, "j", i, "TERMINATED", "SUCCESS", start, start + dt.timedelta(seconds=rng.choice([0, 1, 30, 60, 900])), None, None))
+    got = {r["day"]: r["peak"] for r in J.concurrency_peak(spark.createDataFrame(rows, JOB_RUNS_SCHEMA)).collect()}
+    midnight = T + dt.timedelta(days=1)
+    for day, lo, hi in ((T.date(), T, midnight), (midnight.date(), midnight, midnight + dt.timedelta(days=1))):
+        changes = sorted(c for r in rows if r[6] < r[7] and r[6] < hi and r[7] > lo for c in ((max(r[6], lo), 1), (min(r[7], hi), -1)))
+        running = peak = 0
+        for _, delta in changes:
+            running += delta
+            peak = max(peak, running)
+        assert got[day] == peak
+
+
 def test_streaks_split_across_slices_match_a_sequential_scan(spark):
     import random
     rng = random.Random(11)
