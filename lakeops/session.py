@@ -8,13 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC instants, adaptive execution (coalescing,
-# skew-join splitting, runtime broadcast choice) and no web UI.
+# skew-join splitting, runtime broadcast choice), stream state on disk
+# rather than in executor memory, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
