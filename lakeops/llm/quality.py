@@ -77,17 +77,18 @@ def with_evidence(docs: DataFrame, weights: np.ndarray | None, text: str = "text
 
 
 def shrinkage(groups: DataFrame) -> float:
-    """How many documents the level above counts for: variance within ``groups`` over variance between them.
+    """How many documents the level above counts for: variance within ``groups`` over variance around the level above.
 
-    ``groups`` has n, total and squares of the evidence in each group.
+    ``groups`` has n, total and squares of the evidence in each group, and above_n and above_total of the group it belongs to.
     """
-    own = F.greatest(F.lit(0.0), F.col("squares") / F.col("n") - (F.col("total") / F.col("n")) ** 2)
-    r = groups.agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum(F.col("n") * own).alias("within"), F.sum(own).alias("noise"),
-                   F.sum(F.col("total") ** 2 / F.col("n")).alias("means")).first()
+    mean, above = F.col("total") / F.col("n"), F.col("above_total") / F.col("above_n")
+    own = F.greatest(F.lit(0.0), F.col("squares") / F.col("n") - mean ** 2)
+    r = groups.agg(F.sum("n").alias("n"), F.sum(F.col("n") * own).alias("within"), F.sum(F.col("n") * (mean - above) ** 2).alias("spread"),
+                   # What the means of groups that are alike would differ by chance.
+                   F.sum(own * (1 - F.col("n") / F.col("above_n"))).alias("noise")).first()
     if not r["n"]:
         return 1.0
-    between = (r["means"] - r["total"] ** 2 / r["n"] - r["noise"]) / r["n"]
-    within = max(r["within"] / r["n"], 1e-6)
+    within, between = max(r["within"] / r["n"], 1e-6), (r["spread"] - r["noise"]) / r["n"]
     return float(min(1e6, max(1.0, within / max(between, 1e-9))))
 
 
@@ -107,10 +108,11 @@ def site_posteriors(scored: DataFrame) -> DataFrame:
     sites = sections.groupBy("site").agg(*(F.sum(c).alias(c) for c in ("n", "total", "squares")))
     whole = sites.agg(F.sum("n").alias("n"), F.sum("total").alias("total")).first()
     overall = whole["total"] / whole["n"] if whole["n"] else 0.5
-    of_site, of_section = shrinkage(sites), shrinkage(sections)
-    sites = sites.select(F.col("site").alias("s"), F.col("n").alias("site_n"), F.col("total").alias("site_total"))
-    groups = sections.join(sites, F.col("site").eqNullSafe(F.col("s"))) \
-        .select(F.col("site").alias("s"), F.col("section").alias("t"), "n", "total", "site_n", "site_total")
+    of_site = shrinkage(sites.withColumns({"above_n": F.lit(whole["n"]), "above_total": F.lit(whole["total"])}))
+    sites = sites.select(F.col("site").alias("s"), F.col("n").alias("above_n"), F.col("total").alias("above_total"))
+    groups = sections.join(sites, F.col("site").eqNullSafe(F.col("s")))
+    of_section = shrinkage(groups)
+    groups = groups.select(F.col("site").alias("s"), F.col("section").alias("t"), "n", "total", F.col("above_n").alias("site_n"), F.col("above_total").alias("site_total"))
     joined = scored.join(groups, F.col("site").eqNullSafe(F.col("s")) & F.col("section").eqNullSafe(F.col("t")))
     site = (of_site * overall + F.col("site_total") - F.col("evidence")) / (of_site + F.col("site_n") - 1)
     section = (of_section * F.col("site_prior") + F.col("total") - F.col("evidence")) / (of_section + F.col("n") - 1)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeops.llm.anchors import common, gram_hashes, with_anchors
+from lakeops.llm.anchors import anchors, common, gram_hashes, with_anchors
 from lakeops.llm.rows import keyed, same_row
 from lakeops.session import shared_dir
 
@@ -72,13 +72,16 @@ def window_keys(raw: bytes, least: int, seed: int) -> np.ndarray:
     return total.view(np.int64)
 
 
-def find_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> DataFrame:
+def find_repeats(docs: DataFrame, least: int = 200, text: str = "text", inner: bool = True) -> DataFrame:
     """Occurrences of repeats of at least ``least`` UTF-8 bytes: doc_id, body, start, length, repeat.
 
     ``body`` is the hash of the row's text, so rows that share an id but not a text stay apart; null texts
-    have no repeats. ``repeat`` numbers the group. An occurrence inside longer repeats isn't listed again, so
-    text of one short period stays small. Strings longer than what surrounds one anchor come as
-    overlapping repeats.
+    have no repeats. ``repeat`` numbers the group by its bytes, and a group lists every place where they occur, also
+    inside longer repeats. Strings longer than what surrounds one anchor come as overlapping repeats, and so does
+    everything around an anchor of more than :data:`GATHERED` occurrences, in strings of ``least`` bytes.
+
+    ``inner=False`` is for callers that only need to know which bytes repeat: places inside a longer repeat are
+    left out, places may come twice, and ``repeat`` is null.
     """
     margin = least - GRAM
 
@@ -108,27 +111,35 @@ def find_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> DataF
         held: list[tuple] = []
         out: list[tuple] = []
 
-        def close() -> None:
+        def groups(different: list[tuple[bytes, bytes]], alike: dict) -> Iterator[tuple[int, int, list]]:
+            for surroundings in different:
+                if len(alike[surroundings]) > 1 and sum(map(len, surroundings)) >= least:
+                    yield *map(len, surroundings), [surroundings]
+            if len(different) > 1:
+                for left, right, members in maximal_repeats(*map(list, zip(*different)), least):
+                    yield left, right, [different[m] for m in members]
+
+        def close() -> Iterator[pa.RecordBatch]:
             alike: dict[tuple[bytes, bytes], list[tuple]] = {}
             for row in held:
                 alike.setdefault(row[4:], []).append(row[1:4])
             reach = dict.fromkeys(alike, (0, 0))
-
-            def add(left: int, right: int, surroundings: tuple[bytes, bytes]) -> None:
-                was = reach[surroundings]
-                if left > was[0] or right > was[1]:
-                    reach[surroundings] = (max(left, was[0]), max(right, was[1]))
-                    repeat = held[0][0] ^ (left << 10) ^ right
-                    out.extend((doc, body, at - left, left + right, repeat) for doc, body, at in alike[surroundings])
-
-            for surroundings, places in alike.items():
-                if len(places) > 1 and sum(map(len, surroundings)) >= least:
-                    add(*map(len, surroundings), surroundings)
-            if len(alike) > 1:
-                different = list(alike)
-                for left, right, members in maximal_repeats(*map(list, zip(*different)), least):
-                    for m in members:
-                        add(left, right, different[m])
+            for left, right, members in groups(list(alike), alike):
+                number = None
+                if inner:
+                    before, after = members[0]
+                    repeat = before[:left][::-1] + after[:right]
+                    # Only an anchor that the repeat's own bytes determine is there in all its occurrences.
+                    if left not in anchors(repeat, GRAM, least)[0]:
+                        continue
+                    number = int(window_keys(repeat, len(repeat), 3)[0])
+                for m in members:
+                    was = reach[m]
+                    if inner or left > was[0] or right > was[1]:
+                        reach[m] = (max(left, was[0]), max(right, was[1]))
+                        out.extend((doc, body, at - left, left + right, number) for doc, body, at in alike[m])
+                    if len(out) > 50_000:
+                        yield batch()
             held.clear()
 
         def batch() -> pa.RecordBatch:
@@ -140,11 +151,9 @@ def find_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> DataF
         for b in batches:
             for row in zip(*(c.to_pylist() for c in b.columns)):
                 if held and held[0][0] != row[0]:
-                    close()
-                    if len(out) > 50_000:
-                        yield batch()
+                    yield from close()
                 held.append(row)
-        close()
+        yield from close()
         if out:
             yield batch()
 
@@ -163,8 +172,10 @@ def find_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> DataF
         .select("doc_id", "body", F.explode(F.arrays_zip("s.k1", "s.k2", "s.start")).alias("w")) \
         .select("doc_id", "body", "w.k1", "w.k2", "w.start")
     again = hot.groupBy("k1", "k2").count().filter("count > 1").select("k1", "k2")
-    return gathered.unionByName(hot.join(again, ["k1", "k2"]).select(
+    found = gathered.unionByName(hot.join(again, ["k1", "k2"]).select(
         "doc_id", "body", "start", F.lit(least).alias("length"), F.col("k1").alias("repeat")))
+    # Several anchors inside a repeat each report it.
+    return found.distinct() if inner else found
 
 
 def without_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> DataFrame:
@@ -194,7 +205,7 @@ def without_repeats(docs: DataFrame, least: int = 200, text: str = "text") -> Da
             return b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
         return pd.Series([rest(t, g) for t, g in zip(texts, removed)], dtype=object)
 
-    found = find_repeats(docs, least, text).groupBy("doc_id", "body") \
+    found = find_repeats(docs, least, text, inner=False).groupBy("doc_id", "body") \
         .agg(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("spans")) \
         .select("doc_id", "body", runs("spans").alias("removed"))
     rows = same_row(keyed(docs, text), found, "left")

@@ -190,6 +190,35 @@ def test_repeated_bytes_equal_brute_force(spark, monkeypatch, gathered):
         assert bytes(r["kept"]) == bytes(x for n, x in enumerate(raws[r["doc_id"]]) if n not in gone)
 
 
+def test_repeat_groups_hold_all_occurrences(spark):
+    """Every group lists each place its bytes occur; the part that four texts share is one, though two share more."""
+    shared = prose(120, 51)
+    texts = [(1, prose(40, 1) + shared), (2, prose(30, 2) + shared + prose(20, 3)), (3, prose(9, 4) + shared[150:355] + prose(30, 5)),
+             (4, shared[150:355]), (5, "ab " * 90), (6, prose(50, 6)), (7, None)]
+    raws = {i: (t or "").encode() for i, t in texts}
+    places = lambda q: {(i, k) for i, raw in raws.items() for k in range(len(raw) - len(q) + 1) if raw.startswith(q, k)}
+    groups = {}
+    for r in repeats.find_repeats(table(spark, texts)).collect():
+        q = raws[r["doc_id"]][r["start"]:r["start"] + r["length"]]
+        groups.setdefault((r["repeat"], q), []).append((r["doc_id"], r["start"]))
+    assert len({number for number, _ in groups}) == len({q for _, q in groups}) == len(groups)
+    for (_, q), own in groups.items():
+        assert len(own) == len(set(own)) > 1 and set(own) == places(q)
+    core = shared[150:355].encode()
+    assert {i for i, _ in places(core)} == {1, 2, 3, 4} and core in {q for _, q in groups}
+
+
+def test_sections_follow_their_own_site(spark):
+    """Two sites far apart whose sections are alike: a small section takes the level of its site."""
+    r = random.Random(3)
+    rows = [(site, section, min(1.0, max(0.0, r.gauss(level, 0.05)))) for site, level in (("a", 0.2), ("b", 0.8), (None, 0.5))
+            for section, n in (("x", 400), ("y", 400), (None, 3)) for _ in range(n)]
+    got = quality.site_posteriors(spark.createDataFrame(rows, "site string, section string, evidence double")).collect()
+    assert len(got) == len(rows)
+    for x in got:
+        assert abs(x["section_prior"] - x["site_prior"]) < 0.01 and abs(x["site_prior"] - {"a": 0.2, "b": 0.8, None: 0.5}[x["site"]]) < 0.02
+
+
 def test_changed_passages_are_found(spark):
     words = prose(90, 60).split()
     changed = [w if n % 15 else "changed" for n, w in enumerate(words)]
