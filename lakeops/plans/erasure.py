@@ -50,7 +50,7 @@ def erased_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def erase_users(spark: SparkSession, base: str, users: DataFrame, request: str) -> None:
-    """Remove the events of ``users`` (user_id, matched exactly) from bronze, silver and gold.
+    """Remove the events of ``users`` (user_id, matched exactly; a list that fits into each task) from bronze, silver and gold.
 
     Where an id's latest version goes, the latest one left takes its place. Only buckets with erased rows and event
     dates of their ids are rewritten. Bronze comes last: until it is done, a stopped erasure that is run again, under
@@ -60,32 +60,29 @@ def erase_users(spark: SparkSession, base: str, users: DataFrame, request: str)
     shared_dir(spark)
     log_sizes(spark, base, request, "before")
     bronze, state_path = spark.read.parquet(f"{base}/bronze"), f"{base}/silver_state"
-    named = users.select(F.col("user_id").alias("_user")).distinct()
+    named = F.broadcast(users.select(F.col("user_id").alias("_user")).distinct())
     theirs = F.col("user_id") == F.col("_user")
-    hit = bronze.join(named, theirs, "left_semi").select(F.col("id").alias("_id"), F.col(BUCKET).alias("_hit")).distinct().checkpoint()
-    if not hit.isEmpty():
-        touched = hit.select("_hit").distinct()
-
+    # One row for each bucket, kept aside because bronze is rewritten below.
+    touched = bronze.join(named, theirs, "left_semi").select(F.col(BUCKET).alias("_hit")).distinct().checkpoint()
+    if not touched.isEmpty():
         def of_touched(table: DataFrame) -> DataFrame:
-            near = keyed.between(hit.select(F.col("_hit").alias(BUCKET)), BUCKET)
-            return table.filter(near).join(touched, F.col(BUCKET) == F.col("_hit"), "left_semi")
-
-        def of_hit_ids(rows: DataFrame) -> DataFrame:
-            return rows.join(hit, rows["id"].eqNullSafe(F.col("_id")), "left_semi")
-
-        left = of_touched(bronze).filter("not _marker").join(named, theirs, "left_anti").checkpoint()
-        versions = M.derive_event_time(left).select(*incremental.SILVER_STATE_COLUMNS, BUCKET)
-        stored = of_touched(spark.read.parquet(state_path))
-        # An id without any version left keeps an empty one, so that no bucket vanishes and is left as it was.
-        nothing = hit.select(*(F.col("_id").alias(c) if c == "id" else F.lit(None).cast(versions.schema[c].dataType).alias(c)
-                               for c in incremental.SILVER_STATE_COLUMNS), F.col("_hit").alias(BUCKET))
-        silver = M.latest_version(versions.unionByName(nothing)).checkpoint()
-        incremental.note_change(spark, base, of_hit_ids(stored), of_hit_ids(silver))
-        keyed.swap(silver, state_path)
+            near = keyed.between(touched.withColumnRenamed("_hit", BUCKET), BUCKET)
+            return table.filter(near).join(F.broadcast(touched), F.col(BUCKET) == F.col("_hit"), "left_semi")
+
+        rows = of_touched(bronze).filter("not _marker")
+        left, erased = rows.join(named, theirs, "left_anti"), rows.join(named, theirs, "left_semi")
+        # Gold changes where their versions were the latest, and where one that is left takes the place.
+        ids = erased.select(F.col("id").alias("_id"))
+        heirs = M.derive_event_time(left).select("id", "event_date").join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+        incremental.note_change(spark, base, of_touched(spark.read.parquet(state_path)).join(named, theirs, "left_semi"), heirs)
+        # Erased versions count as empty ones, which lose to any other, so that no bucket vanishes and is left as it was.
+        raw = [f.name for f in tables.RAW_EVENTS_SCHEMA.fields]
+        versions = rows.join(named, theirs, "left").select(BUCKET, *(
+            F.col(c) if c == "id" else F.when(F.col("_user").isNull(), F.col(c)).alias(c) for c in raw))
+        keyed.swap(M.derive_event_time(keyed.latest_in_buckets(versions, "id", M.version_order())), state_path)
         incremental.replace_dates(spark, base)
-        markers = touched.select(*(F.lit(None).cast(bronze.schema[c].dataType).alias(c) for c in bronze.columns if c not in (BUCKET, "_marker")),
-                                 F.col("_hit").alias(BUCKET), F.lit(True).alias("_marker"))
-        keyed.swap(left.unionByName(markers), f"{base}/bronze")
+        markers = touched.select(F.col("_hit").alias(BUCKET), F.lit(True).alias("_marker")).coalesce(1)
+        keyed.swap(left.unionByName(markers, allowMissingColumns=True), f"{base}/bronze")
     log_sizes(spark, base, request, "after")
 
 

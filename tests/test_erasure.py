@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakeops.operators import medallion as M
 from lakeops.plans import erasure, incremental
-from lakeops.session import fresh_dir
+from lakeops.session import fresh_dir, local_path
 from lakeops.sources import keyed, tables
 
 USERS = ["u1001", "nobody", " u1002"]
@@ -62,6 +64,15 @@ def test_layers_lose_only_the_users(spark):
     assert {r["rows_lost"] for r in erasure.erased_rows(spark, base).filter("request = 'b'").collect()} == {0}
 
 
+def test_an_erasure_keeps_no_copy_of_the_layers(spark):
+    """Only the list of touched buckets is checkpointed."""
+    _, base = landed(spark)
+    folder = os.path.dirname(local_path(base))
+    before = set(os.listdir(folder))
+    erasure.erase_users(spark, base, named(spark, USERS), "a")
+    assert len(set(os.listdir(folder)) - before) == 1
+
+
 @pytest.mark.parametrize("stop", [1, 2, 3])
 def test_a_stopped_erasure_can_be_run_again(spark, monkeypatch, stop):
     """Stopped before silver, between silver and gold, or before bronze is rewritten."""
