@@ -186,14 +186,13 @@ def stratified_sample(raw: DataFrame, row: list[Column], fraction: float = 0.001
     return kept.select(*cols).unionByName(fallback)
 
 
-def _visits(rows: DataFrame, keys: list[str], gap: int) -> DataFrame:
-    """Join rows of (first, last, ...) per key while at most ``gap`` microseconds lie between them."""
-    w = Window.partitionBy(*keys).orderBy("first", "last")
-    before = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
+def _visits(rows: DataFrame, keys: list[str], gap: int, last: str, totals: dict[str, Column]) -> DataFrame:
+    """Join rows from ``first`` to ``last`` per key while at most ``gap`` microseconds lie between them, with ``totals`` of each visit."""
+    w = Window.partitionBy(*keys).orderBy("first", last)
+    before = F.max(last).over(w.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(F.col("first") - before <= gap, 0).otherwise(1)
     return (rows.withColumn("_begins", begins).withColumn("_visit", F.sum("_begins").over(w)).groupBy(*keys, "_visit")
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"),
-                 *[F.sum(c).alias(c) for c in ("events", "cart_events", "purchases", "purchase_amount")]).drop("_visit"))
+            .agg(F.min("first").alias("first"), F.max(last).alias("last"), *[c.alias(name) for name, c in totals.items()]).drop("_visit"))
 
 
 def user_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -202,14 +201,17 @@ def user_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Events are joined within each UTC day first and the days' visits afterwards, so a very busy user is
     not sorted in one task. Events without a readable time belong to no visit.
     """
-    is_purchase = F.col("event_type") == "purchase"
     at, gap = F.unix_micros("event_ts"), gap_minutes * 60_000_000
+    # Whole partitions are sorted in memory, so an event is no wider than it must be; its totals are worked out behind the sort.
+    kind = F.when(F.col("event_type") == "purchase", 2).when(F.col("event_type") == "add_to_cart", 1).otherwise(0)
     rows = silver.filter(F.col("event_ts").isNotNull()).select(
-        "user_id", at.alias("first"), at.alias("last"), F.floor(at / F.lit(86_400_000_000)).alias("day"), F.lit(1).alias("events"),
-        F.coalesce((F.col("event_type") == "add_to_cart").cast("int"), F.lit(0)).alias("cart_events"),
-        F.coalesce(is_purchase.cast("int"), F.lit(0)).alias("purchases"),
-        F.when(is_purchase, F.col("amount")).otherwise(0.0).try_cast(EXACT_TOTAL).alias("purchase_amount"))
-    return _visits(_visits(rows, ["user_id", "day"], gap), ["user_id"], gap).select(
+        "user_id", at.alias("first"), F.floor(at / F.lit(86_400_000_000)).alias("day"), kind.alias("kind"), "amount")
+    spent = F.when(F.col("kind") == 2, F.col("amount")).otherwise(0.0).try_cast(EXACT_TOTAL)
+    by_day = _visits(rows, ["user_id", "day"], gap, "first", {
+        "events": F.count("*"), "cart_events": F.count_if(F.col("kind") == 1), "purchases": F.count_if(F.col("kind") == 2),
+        "purchase_amount": F.sum(spent)})
+    totals = {c: F.sum(c) for c in ("events", "cart_events", "purchases", "purchase_amount")}
+    return _visits(by_day, ["user_id"], gap, "last", totals).select(
         "user_id", F.timestamp_micros("first").alias("session_start"), F.timestamp_micros("last").alias("session_end"),
         "events", "cart_events", "purchases", F.col("purchase_amount").cast("double").alias("purchase_amount"))
 

@@ -61,3 +61,10 @@ def test_health_covers_every_workspace(spark, folder):
     got = audit.workspace_health_report(spark, folder)
     assert got.count() == tables.workspaces(spark, folder).count()
     assert got.filter("untagged_dbus is null or finished_runs < failed_runs or exit_code is null").count() == 0
+
+
+def test_events_are_not_sorted_before_they_are_dealt_by_id(spark, sf_tiny):
+    """A part of a file can hold many more events than a partition of the shuffle, and a sort keeps all of them in memory."""
+    plan = reports.user_sessions(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    source = plan.split("REPARTITION_BY_COL")[1].splitlines()[1:4]
+    assert any("Scan parquet" in line for line in source) and not any("Sort" in line or "Window" in line for line in source), source
