@@ -261,6 +261,39 @@ def test_copies_whose_parts_occur_before(spark):
     assert (row["doc_id"], row["other_id"], row["words"], row["similarity"]) == (51, 50, 60, 1.0)
 
 
+def test_changed_copies_whose_parts_occur_before(spark):
+    """Every run of words of a passage first stands in an unrelated document, and its later copies differ in every fifth word."""
+    texts = []
+    for n in range(40):
+        words = prose(60, 400 + n).split()
+        texts += [(100 * n + i, f"{prose(40, 10000 + 100 * n + i)} {' '.join(words[i:i + 7])} {prose(40, 20000 + 100 * n + i)}")
+                  for i in range(0, 60, 4)]
+        texts += [(5000 + n, f"{prose(40, 5000 + n)} {' '.join(words)} {prose(40, 6000 + n)}"),
+                  (6000 + n, f"{prose(40, 7000 + n)} {' '.join(w if i % 5 < 4 else f'new{i}' for i, w in enumerate(words))} {prose(40, 8000 + n)}")]
+    got = {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(table(spark, texts)).collect()}
+    assert got <= {(6000 + n, 5000 + n) for n in range(40)}
+    assert len(got) >= 0.9 * 40, len(got)
+
+
+def test_one_word_over_and_over(spark):
+    """Such a text has only one run of words, and shares all of it with its own beginning."""
+    texts = [(n, " ".join([WORDS[n]] * 120)) for n in range(30)]
+    got = {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(table(spark, texts)).collect()}
+    assert got == {(n, n) for n in range(30)}
+
+
+def test_seeds_of_long_texts():
+    """A text longer than the blocks it is hashed in has the seeds of its parts, each once."""
+    part = prose(400, 90).encode()
+    h, at, _ = passages.seeds_of(part)
+    long = prose(15000, 91).encode() + b" "
+    for cut in range(52000, 68000, 1500):
+        cut = long.index(b" ", cut) + 1
+        found, places, _ = passages.seeds_of(long[:cut] + part + b" " + long[cut:])
+        assert len(set(places.tolist())) == len(places)
+        assert set(zip((at + cut).tolist(), h.tolist())) <= set(zip(places.tolist(), found.tolist()))
+
+
 def test_passages_of_one_document(spark):
     """A passage that comes twice is found; a phrase that comes twice doesn't match the text around it with itself."""
     texts = [(1, f"{prose(60, 80)} {prose(9, 81)} {prose(60, 80)}"), (2, f"{prose(40, 82)} {prose(25, 83)} {prose(12, 84)} {prose(25, 83)} {prose(40, 85)}")]
